@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.stats import exact_mean
+
 GASOLINE = "GASOLINA COMUM"
 SUMMARY_COLUMNS = ["price_avg", "price_min", "price_max"]
 STATISTICS = ["count", "mean", "min", "max"]
@@ -17,7 +19,7 @@ STATISTICS = ["count", "mean", "min", "max"]
 
 def mean_price(col: str = "price_avg") -> F.Column:
     """Unweighted mean of a decimal price column, as a double."""
-    return F.avg(F.col(col).cast("double"))
+    return exact_mean(col)
 
 
 def filter_product(view: DataFrame, product: str = GASOLINE) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import conform, reports, star
+from pricelake.operators import analytics, conform, reports, star
 from pricelake.sources.tables import read_state_codes, read_survey
 
 
@@ -135,3 +135,33 @@ def top_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview(analysis_view(spark, folder))
+
+
+# --- analytics -------------------------------------------------------------------
+
+def _analytics(operator):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(analysis_view(spark, folder))
+    job.__name__ = operator.__name__
+    job.__doc__ = operator.__doc__
+    return job
+
+
+price_extremes = _analytics(analytics.price_extremes)
+price_evolution = _analytics(analytics.price_evolution)
+state_vs_region = _analytics(analytics.state_vs_region)
+price_volatility = _analytics(analytics.price_volatility)
+cheapest_product = _analytics(analytics.cheapest_product)
+price_parity = _analytics(analytics.price_parity)
+state_ranking = _analytics(analytics.state_ranking)
+seasonality = _analytics(analytics.seasonality)
+product_share = _analytics(analytics.product_share)
+regional_concentration = _analytics(analytics.regional_concentration)
+price_outliers = _analytics(analytics.price_outliers)
+price_trend = _analytics(analytics.price_trend)
+price_cube = _analytics(analytics.price_cube)
+time_rollup = _analytics(analytics.time_rollup)
+region_product_matrix = _analytics(analytics.region_product_matrix)
+approx_price_quantiles = _analytics(analytics.approx_price_quantiles)
+weekly_national_index = _analytics(analytics.weekly_national_index)
+geo_rollup = _analytics(analytics.geo_rollup)
