@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import analytics, conform, reports, star
-from pricelake.sources.tables import read_state_codes, read_survey
+from pricelake.operators import analytics, conform, quality, reports, snapshots, star
+from pricelake.sources.tables import read_deliveries, read_state_codes, read_survey
 
 
 # --- shared inputs -------------------------------------------------------------
@@ -165,3 +165,55 @@ region_product_matrix = _analytics(analytics.region_product_matrix)
 approx_price_quantiles = _analytics(analytics.approx_price_quantiles)
 weekly_national_index = _analytics(analytics.weekly_national_index)
 geo_rollup = _analytics(analytics.geo_rollup)
+
+
+# --- quality ---------------------------------------------------------------------
+
+def schema_contract(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.schema_contract(read_survey(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_profile(read_survey(spark, folder))
+
+
+def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cardinality_profile(read_survey(spark, folder))
+
+
+def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_cardinality_profile(read_survey(spark, folder))
+
+
+def rule_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rule_checks(in_memory_star(spark, folder).tables())
+
+
+def key_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_consistency_check(conformed_survey(spark, folder))
+
+
+def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_line_report(read_survey(spark, folder))
+
+
+def name_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.name_variant_report(read_survey(spark, folder))
+
+
+def data_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_suite(in_memory_star(spark, folder))
+
+
+# --- deliveries and current state --------------------------------------------------
+
+def snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.snapshot_dedup(conformed_survey(spark, folder), read_deliveries(spark, folder))
+
+
+def corrections_report(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.corrections_report(conformed_survey(spark, folder), read_deliveries(spark, folder))
+
+
+def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.delivery_reconciliation(read_survey(spark, folder), read_deliveries(spark, folder))
