@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import analytics, conform, quality, reports, snapshots, star
+from pricelake.plans import analysis, lake_jobs
+from pricelake.sources import lake, silver
 from pricelake.sources.tables import read_deliveries, read_state_codes, read_survey
+from pricelake.sources.workspace import new_work_dir
 
 
 # --- shared inputs -------------------------------------------------------------
@@ -217,3 +220,52 @@ def corrections_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.delivery_reconciliation(read_survey(spark, folder), read_deliveries(spark, folder))
+
+
+# --- lake jobs over a fresh working lake ------------------------------------------
+
+def _built_silver(spark: SparkSession, folder: str) -> tuple[str, dict[str, int]]:
+    """Build the star over all lines and write it to a fresh silver folder."""
+    silver_dir = f"{new_work_dir(spark, 'lake')}/silver"
+    built, _ = star.build_star(conformed_survey(spark, folder))
+    return silver_dir, silver.star_write(built, silver_dir)
+
+
+def star_write(spark: SparkSession, folder: str) -> DataFrame:
+    _, written = _built_silver(spark, folder)
+    return silver.written_report(spark, written)
+
+
+def star_read(spark: SparkSession, folder: str) -> DataFrame:
+    silver_dir, _ = _built_silver(spark, folder)
+    return silver.star_read(spark, silver_dir, register=True)
+
+
+def table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    silver_dir, _ = _built_silver(spark, folder)
+    return silver.table_audit(spark, silver_dir)
+
+
+def layer_snapshot_write(spark: SparkSession, folder: str, layer: str = "silver",
+                         date: str = "20210501") -> DataFrame:
+    root = new_work_dir(spark, "lake")
+    return lake.layer_snapshot_write(conformed_survey(spark, folder), root, layer, "weekly_fuel_survey", date)
+
+
+def _analysed_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The view read from a freshly rebuilt and stored silver star."""
+    silver_dir, _ = _built_silver(spark, folder)
+    return star.price_view(silver.star_load(spark, silver_dir))
+
+
+def fuel_price_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.fuel_price_analysis(_analysed_view(spark, folder))
+
+
+def gas_price_report(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.gas_price_report(_analysed_view(spark, folder))
+
+
+def gold_marts_publish(spark: SparkSession, folder: str) -> DataFrame:
+    gold_root = f"{new_work_dir(spark, 'lake')}/gold"
+    return lake_jobs.gold_marts_publish(analysis_view(spark, folder), gold_root)
