@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import analytics, conform, quality, reports, snapshots, star
-from pricelake.plans import analysis, lake_jobs
+from pricelake.plans import analysis, lake_jobs, merge
 from pricelake.sources import lake, silver
 from pricelake.sources.tables import read_deliveries, read_state_codes, read_survey
 from pricelake.sources.workspace import new_work_dir
@@ -269,3 +269,18 @@ def gas_price_report(spark: SparkSession, folder: str) -> DataFrame:
 def gold_marts_publish(spark: SparkSession, folder: str) -> DataFrame:
     gold_root = f"{new_work_dir(spark, 'lake')}/gold"
     return lake_jobs.gold_marts_publish(analysis_view(spark, folder), gold_root)
+
+
+def incremental_star_merge(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Merge the valid deliveries into a fresh silver star in ``batches`` runs, oldest first."""
+    deliveries = read_deliveries(spark, folder)
+    # One id per delivered file: a small, bounded list.
+    ids = [r.delivery_id for r in merge.valid_deliveries(deliveries)
+           .orderBy("delivered_at", "delivery_id").select("delivery_id").collect()]
+    silver_dir = f"{new_work_dir(spark, 'lake')}/silver"
+    survey = read_survey(spark, folder)
+    size = max(1, -(-len(ids) // batches))
+    for start in range(0, len(ids), size):
+        chunk = ids[start:start + size]
+        merge.incremental_star_merge(spark, survey.where(F.col("delivery_id").isin(chunk)), deliveries, silver_dir)
+    return merge.current_state(spark, silver_dir)

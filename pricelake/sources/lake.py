@@ -9,14 +9,16 @@ Layout below a lake root::
 
 Dataset names are stored with hyphens replaced by underscores.  Delivered
 files are recognised by name: ``*.tsv`` and Spark-style ``part-*.csv``.
-Folders are listed with Spark's ``binaryFile`` source (paths and sizes only,
-never contents); committed-output markers, which Spark listings hide, are
-checked through the Hadoop file system.
+Folders are listed through the Hadoop file system on the driver (metadata
+only, bounded by the number of delivered files), which also sees the
+committed-output markers that Spark's readers hide.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators.snapshots import DATA_FILE_PATTERN, SNAPSHOT_PATTERN
@@ -66,33 +68,62 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every visible file below ``root``: path, folder, name and length.
+def list_files(spark: SparkSession, root: str, depth: int = 1) -> list[tuple[str, str, str, int]]:
+    """Visible files ``depth`` levels below ``root``: (path, folder, name, length).
 
-    Hidden files (names starting with '_' or '.') are not listed.  A missing
-    root gives no rows.
+    Hidden files (names starting with '_' or '.') are skipped.  A missing root
+    gives nothing.  Listings are file-system metadata bounded by the number
+    of delivered files, read on the driver as Spark's own file index does.
     """
-    schema = "path string, folder string, name string, length bigint"
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root).select("path", "length"))
-    parts = F.split(F.col("path"), "/")
-    return files.select(
-        "path",
-        F.element_at(parts, -2).alias("folder"),
-        F.element_at(parts, -1).alias("name"),
-        "length",
-    )
+    fs, p = _hadoop_path(spark, f"{root.rstrip('/')}" + "/*" * depth)
+    statuses = fs.globStatus(p) or []
+    found = []
+    for st in statuses:
+        if not st.isFile():
+            continue
+        path = st.getPath()
+        name = path.getName()
+        if name.startswith(("_", ".")):
+            continue
+        found.append((path.toString(), path.getParent().getName(), name, int(st.getLen())))
+    return found
 
 
-def data_files(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered survey files (``*.tsv``, ``part-*.csv``) below ``root``."""
-    return list_files(spark, root).where(F.col("name").rlike(DATA_FILE_PATTERN))
+def data_files(spark: SparkSession, root: str, depth: int = 1) -> list[tuple[str, str, str, int]]:
+    """Delivered survey files (``*.tsv``, ``part-*.csv``) ``depth`` levels below ``root``."""
+    pattern = re.compile(DATA_FILE_PATTERN)
+    return [f for f in list_files(spark, root, depth) if pattern.search(f[2])]
 
 
 # --- bronze ----------------------------------------------------------------------
 
+def land_date(spark: SparkSession, landing: str, target: str, date: str,
+              count_ids: list[int] | None = None, force: bool = False) -> dict[int, int] | None:
+    """Copy the data files of ``<landing>/<date>/`` to ``target`` as TSV.
+
+    Returns None when ``target`` is already committed and ``force`` is off
+    (nothing is written).  Otherwise returns the number of lines landed for
+    each delivery id in ``count_ids``, counted during the write itself by an
+    observation, so no extra pass over the lines is needed.
+    """
+    if not force and is_committed(spark, target):
+        return None
+    files = [f[0] for f in data_files(spark, f"{landing.rstrip('/')}/{date}")]
+    if not files:
+        raise FileNotFoundError(f"no survey data file delivered for {date} under {landing}")
+    ids = count_ids or []
+    lines = tsv_scan(spark, files)
+    observation = Observation(f"landed_{date}")
+    counted = lines.observe(
+        observation,
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("delivery_id").cast("bigint") == F.lit(i)).alias(f"d{i}") for i in ids],
+    )
+    tsv_write(counted, target)
+    got = observation.get
+    return {i: int(got[f"d{i}"]) for i in ids}
+
+
 def land_snapshot(spark: SparkSession, landing: str, lake: str, source: str, dataset: str,
                   date: str, force: bool = False) -> DataFrame:
     """Land one delivery date's survey files as an immutable bronze snapshot.
@@ -105,14 +136,22 @@ def land_snapshot(spark: SparkSession, landing: str, lake: str, source: str, dat
     nothing, when the date has no data file.  Returns the landed lines.
     """
     target = bronze_path(lake, source, dataset, date)
-    if force or not is_committed(spark, target):
-        files = [r.path for r in data_files(spark, f"{landing.rstrip('/')}/{date}").select("path").collect()]
-        if not files:
-            raise FileNotFoundError(f"no survey data file delivered for {date} under {landing}")
-        tsv_write(tsv_scan(spark, files), target)
+    land_date(spark, landing, target, date, force=force)
     return read_landed(spark, target)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a progress marker)."""
+    fs, p = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in ``folder`` (none when it is missing)."""
+    fs, p = _hadoop_path(spark, f"{folder.rstrip('/')}/*")
+    return [st.getPath().getName() for st in (fs.globStatus(p) or []) if st.isFile()]
+
+
 def read_landed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Landed survey text with the id columns typed (text values unchanged)."""
     raw = tsv_scan(spark, path)
@@ -124,24 +163,18 @@ def read_landed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return raw.select(*[F.col(c).cast(typed[c]).alias(c) if c in typed else F.col(c) for c in raw.columns])
 
 
-def snapshot_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Valid snapshot folders below ``root``: eight-digit names holding data files."""
-    return (
-        data_files(spark, root)
-        .where(F.col("folder").rlike(SNAPSHOT_PATTERN))
-        .groupBy("folder").agg(F.collect_list("path").alias("files"))
-    )
-
-
 def valid_snapshots(spark: SparkSession, root: str) -> list[tuple[str, list[str]]]:
-    """(name, data files) of valid snapshot folders, newest name first.
+    """(name, data files) of snapshot folders with eight-digit names, newest first.
 
-    A folder is valid when its name is eight digits and its data files hold
-    at least one survey line.  The listing is one row per folder (bounded by
-    the number of deliveries), so it is brought to the driver.
+    Folders named otherwise (tmp, latest, 2021-05-15) and folders holding no
+    data file (only README.txt, checksums or markers) are left out.
     """
-    found = sorted(((r.folder, list(r.files)) for r in snapshot_folders(spark, root).collect()), reverse=True)
-    return found
+    pattern = re.compile(SNAPSHOT_PATTERN)
+    folders: dict[str, list[str]] = {}
+    for path, folder, _, _ in data_files(spark, root, depth=2):
+        if pattern.search(folder):
+            folders.setdefault(folder, []).append(path)
+    return sorted(((k, sorted(v)) for k, v in folders.items()), reverse=True)
 
 
 def _has_lines(spark: SparkSession, files: list[str]) -> bool:

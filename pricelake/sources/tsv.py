@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TSV_OPTIONS = {"sep": "\t", "header": "true", "encoding": "UTF-8"}
+# Values travel unchanged: Spark's CSV writer would otherwise trim outer
+# white space, which is part of the delivered text.
+TSV_OPTIONS = {
+    "sep": "\t",
+    "header": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def tsv_scan(spark: SparkSession, path: str | list[str], infer: bool = False) -> DataFrame:
