@@ -97,23 +97,39 @@ def cardinality_profile(df: DataFrame, cols: list[str] | None = None) -> DataFra
     return _unpivot(one, cols, "column_name", "distinct_count")
 
 
+def column_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Long form of ``df``: one (column_name, value as text) row per cell.
+
+    Casting to text is one-to-one for the survey's types, so distinct values
+    stay distinct.  Aggregating this frame by column keeps one small
+    aggregation buffer per column instead of one very wide row.
+    """
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols
+    ])).alias("cell")).select("cell.*")
+
+
 def approx_cardinality_profile(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01,
                                exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-NULL values per column, for very large inputs.
 
     HyperLogLog++ sketches (relative standard deviation ``rsd``) estimate
-    every column in one aggregation.  Columns estimated below
-    ``exact_below`` are then counted exactly in a second aggregation, cheap
-    because their values are few, so small cardinalities are exact.
+    every column in one aggregation; sketches merge partially before the
+    shuffle.  Columns estimated below ``exact_below`` are then counted
+    exactly, cheaply because their values are few, so small cardinalities
+    are exact.  The per-column estimates (one row per column) are the only
+    values brought to the driver.
     """
     cols = df.columns if cols is None else cols
-    est = df.groupBy().agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(c) for c in cols])
-    estimates = est.collect()[0].asDict()
-    small = [c for c in cols if estimates[c] < exact_below]
+    cells = column_values(df, cols)
+    est = cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n"))
+    estimates = {r.column_name: int(r.n) for r in est.collect()}
+    small = [c for c in cols if estimates.get(c, 0) < exact_below]
     if small:
-        exact = df.groupBy().agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in small])
-        estimates.update(exact.collect()[0].asDict())
-    rows = [(c, int(estimates[c])) for c in cols]
+        exact = (cells.where(F.col("column_name").isin(small))
+                 .groupBy("column_name").agg(F.count_distinct("value").alias("n")))
+        estimates.update({r.column_name: int(r.n) for r in exact.collect()})
+    rows = [(c, estimates.get(c, 0)) for c in cols]
     return df.sparkSession.createDataFrame(rows, "column_name string, distinct_estimate bigint")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +53,13 @@ BROADCAST_MAX_ROWS = 2_000_000
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for ``df`` only when it is proven small.
 
-    The side is materialised once in the checkpoint folder and counted; it
-    gets the hint when it holds at most ``max_rows`` rows.  Larger sides are
-    returned unhinted, leaving Spark to plan a shuffle join (with adaptive
-    skew-join splitting) instead.
+    The side is computed once, kept (memory, spilling to disk) and counted;
+    it gets the hint when it holds at most ``max_rows`` rows.  Larger sides
+    are returned unhinted, leaving Spark to plan a shuffle join (with
+    adaptive skew-join splitting) instead.  A lost executor's share of the
+    kept side is recomputed from its lineage.
     """
-    small = cut_lineage(df)
+    small = df.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
