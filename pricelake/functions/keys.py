@@ -31,6 +31,11 @@ def key_text(*parts: Column | str) -> Column:
 
 
 def surrogate_id(*parts: Column | str) -> Column:
-    """60-bit stable id of a composite natural key (see module docstring)."""
+    """60-bit stable id of a composite natural key (see module docstring).
+
+    The id is never NULL (the encoded key never is); the ``coalesce`` states
+    that to the optimiser, so joins on ids need no inferred NULL filters that
+    would compute the digest a second time.
+    """
     digest = F.md5(key_text(*parts))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    return F.coalesce(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), F.lit(-1).cast("bigint"))
