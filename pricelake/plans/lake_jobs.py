@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import analytics, star
+from pricelake.operators import star
 from pricelake.operators.conform import survey_conform
 from pricelake.sources import lake, silver
+from pricelake.functions.stats import exact_mean
 from pricelake.sources.workspace import cut_lineage
 
 SOURCE = "open_portal"
@@ -40,29 +41,83 @@ def star_build(spark: SparkSession, lake_root: str, source: str = SOURCE, datase
     return spark.createDataFrame(list(counts.items()), "table_name string, records bigint")
 
 
-GOLD_MARTS = {
-    "fact_aggregated": star.fact_aggregated,
-    "price_cube": analytics.price_cube,
-    "time_rollup": analytics.time_rollup,
-}
+MART_COLUMNS = ["product", "unit", "state", "region", "week_start", "week_end", "year", "month"]
+
+
+def _gid(grouped: list[str]) -> int:
+    """grouping_id() over MART_COLUMNS for a set: bits of the columns left out."""
+    n = len(MART_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(MART_COLUMNS) if c not in grouped)
+
+
+FACT_SET = ["product", "unit", "state", "region", "week_start", "week_end"]
+CUBE_DIMS = ["product", "region", "year"]
+CUBE_SETS = [["unit", *[d for i, d in enumerate(CUBE_DIMS) if m >> (2 - i) & 1]] for m in range(8)]
+ROLLUP_LEVELS = [("all", []), ("year", ["year"]), ("month", ["year", "month"]), ("week", ["year", "month", "week_start"])]
+ROLLUP_SETS = [["product", "unit", *cols] for _, cols in ROLLUP_LEVELS]
+
+
+def gold_marts(view: DataFrame) -> dict[str, DataFrame]:
+    """fact_aggregated, price_cube and time_rollup from one scan of ``view``.
+
+    The eleven distinct grouping sets of the three marts are aggregated together
+    (partial aggregation before one shuffle), checkpointed once, and split by
+    grouping id.  Each mart equals its operator
+    (``star.fact_aggregated``, ``analytics.price_cube``,
+    ``analytics.time_rollup``) but the input is read once instead of three
+    times.
+    """
+    price = F.col("price_avg").cast("double")
+    # The cube and the rollup share two sets; each set is aggregated once.
+    sets = list({frozenset(g): g for g in [FACT_SET, *CUBE_SETS, *ROLLUP_SETS]}.values())
+    agg = view.groupingSets(sets, *MART_COLUMNS).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("records"),
+        exact_mean().alias("mean_price"),
+        F.avg(price).alias("avg_price"),
+        F.min("price_avg").alias("min_price"),
+        F.max("price_avg").alias("max_price"),
+        F.stddev_samp(price).alias("stddev_price"),
+        F.avg(F.col("price_stddev").cast("double")).alias("avg_stddev"),
+        F.avg(F.col("price_cv").cast("double")).alias("avg_cv"),
+        F.min("price_min").alias("low"),
+        F.max("price_max").alias("high"),
+    )
+    both = cut_lineage(agg)
+    fact = both.where(F.col("gid") == _gid(FACT_SET)).select(
+        *FACT_SET, F.year("week_start").alias("year"), "records",
+        F.col("avg_price").alias("price_avg"), F.col("avg_stddev").alias("price_stddev"),
+        F.col("avg_cv").alias("price_cv"), F.col("low").alias("price_min"), F.col("high").alias("price_max"))
+    cube_gid = {_gid(cs): sum(1 << (2 - i) for i, d in enumerate(CUBE_DIMS) if d not in cs) for cs in CUBE_SETS}
+    cube_grouping = F.lit(None).cast("int")
+    for gid, bits in cube_gid.items():
+        cube_grouping = F.when(F.col("gid") == gid, F.lit(bits)).otherwise(cube_grouping)
+    cube = both.where(F.col("gid").isin(list(cube_gid))).select(
+        "unit", "product", "region", "year", cube_grouping.alias("grouping"), "records", "mean_price",
+        "min_price", "max_price", "stddev_price")
+    level = F.lit(None).cast("string")
+    for name, cols in ROLLUP_LEVELS:
+        level = F.when(F.col("gid") == _gid(["product", "unit", *cols]), F.lit(name)).otherwise(level)
+    rollup = both.where(F.col("gid").isin([_gid(rs) for rs in ROLLUP_SETS])).select(
+        "product", "unit", level.alias("level"), "year", "month", "week_start", "records", "mean_price")
+    return {"fact_aggregated": fact, "price_cube": cube, "time_rollup": rollup}
 
 
 def gold_marts_publish(view: DataFrame, gold_root: str) -> DataFrame:
     """Publish the gold marts partitioned by year; only years in ``view`` are replaced.
 
-    Each mart is aggregated once and checkpointed, written with dynamic
-    partition overwrite, and counted per year from the checkpoint.  Returns
-    (mart, year, records) for every partition written.
+    The marts come from one aggregation (``gold_marts``), are written with
+    dynamic partition overwrite, and are counted per year from the
+    checkpointed aggregate.  Returns (mart, year, records) for every
+    partition written.
     """
-    spark = view.sparkSession
     out = None
-    for name, build in GOLD_MARTS.items():
-        mart = cut_lineage(build(view))
+    for name, mart in gold_marts(view).items():
         lake.gold_write(mart, f"{gold_root.rstrip('/')}/{name}")
         counts = mart.groupBy("year").agg(F.count(F.lit(1)).alias("records")).select(
             F.lit(name).alias("mart"), F.col("year").cast("int").alias("year"), "records")
         out = counts if out is None else out.unionByName(counts)
-    return out if out is not None else spark.createDataFrame([], "mart string, year int, records bigint")
+    return out
 
 
 STAGES = ["extract", "transform", "load"]

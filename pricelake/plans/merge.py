@@ -29,7 +29,7 @@ from pricelake.operators.snapshots import (
     latest_by_key,
 )
 from pricelake.sources import lake
-from pricelake.sources.workspace import checkpoint_root, cut_lineage
+from pricelake.sources.workspace import checkpoint_root, cut_lineage, sized_broadcast
 
 CURRENT_TABLE = "current_prices"
 MERGE_LOG = "merged_deliveries"
@@ -81,8 +81,8 @@ def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFr
     staged_path = f"{checkpoint_root(spark)}/pricelake/staged-{uuid.uuid4().hex[:12]}"
     combined.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(table))
+    (staged.hint("rebalance", partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table))
 
 
 def keep_newest(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def incremental_star_merge(spark: SparkSession, lines: DataFrame, deliveries: Da
     dimension members are appended; the merged deliveries are logged last.
     Returns the current state with the star's surrogate keys.
     """
-    done = merged_deliveries(spark, silver_dir)
+    done = sized_broadcast(merged_deliveries(spark, silver_dir))
     pending = lines.join(done, lines["delivery_id"].cast("bigint") == done["delivery_id"], "left_anti")
     survey = survey_conform(pending)
     append_new_members(spark, silver_dir, survey)

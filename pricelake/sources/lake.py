@@ -217,7 +217,12 @@ def layer_snapshot_write(df: DataFrame, lake: str, layer: str, dataset: str, dat
 def gold_write(df: DataFrame, path: str, partition_by: str = "year") -> DataFrame:
     """Publish a mart partitioned by ``partition_by``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite); returns the
-    whole mart read back, columns in ``df``'s order."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by).parquet(path))
+    whole mart read back, columns in ``df``'s order.
+
+    Rows are rebalanced on the partition column first, so each partition
+    gets few files; adaptive execution splits a partition holding a large
+    share of the rows across several tasks.
+    """
+    (df.hint("rebalance", partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
     return df.sparkSession.read.parquet(path).select(*df.columns)

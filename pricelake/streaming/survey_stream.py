@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from pricelake.operators import star
 from pricelake.operators.conform import mark_bad_rows, quarantined_rows, survey_conform
-from pricelake.operators.snapshots import NATURAL_KEY
+from pricelake.operators.snapshots import NATURAL_KEY, delivery_times
 from pricelake.plans.merge import STATE_COLUMNS, keep_newest, rewrite_partitions
-from pricelake.sources.lake import read_landed
 from pricelake.sources.tables import SURVEY_COLUMNS
 from pricelake.sources.tsv import TSV_OPTIONS
 from pricelake.operators.snapshots import latest_by_key
@@ -75,11 +74,11 @@ def stream_latest_prices(spark: SparkSession, root: str, deliveries: DataFrame,
     the year-partitioned keyed table by ``keep_newest``; a replayed batch
     or an older delivery arriving late never overwrites a newer line.
     """
-    times = deliveries.select("delivery_id", "delivered_at")
+    times = delivery_times(deliveries)
     survey = survey_conform(survey_stream(spark, root, files_per_trigger))
     keyed = survey.where(
         F.col("week_start").isNotNull() & F.col("product").isNotNull() & F.col("unit").isNotNull()
-    ).join(F.broadcast(times), "delivery_id", "left")
+    ).join(times, "delivery_id", "left")
     rows = keyed.select(
         *NATURAL_KEY, "region", "state",
         star.state_id().alias("state_id"), star.product_id().alias("product_id"),
