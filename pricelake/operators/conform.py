@@ -56,6 +56,30 @@ def conform_columns(raw: DataFrame, mapping: dict[str, str] | None = None) -> Da
     return raw.select([F.col(f"`{h}`").alias(name) for h, name in mapping.items()])
 
 
+# Columns of a survey line beyond the thirteen survey fields, with their
+# types; files delivered without them get NULLs.
+OPTIONAL_COLUMNS = {
+    "municipality": "string",
+    "municipality_id": "bigint",
+    "delivery_id": "bigint",
+    "landed_at": "timestamp",
+}
+
+
+def as_survey_lines(raw: DataFrame) -> DataFrame:
+    """Survey lines under this library's names, whatever header they came with.
+
+    Files with the raw Portuguese headers are renamed (other columns kept);
+    files that lack the municipality, delivery or landing columns get them
+    as typed NULLs, so every later step sees one shape.
+    """
+    renamed = raw
+    if any(h in raw.columns for h in RAW_HEADERS):
+        renamed = raw.select([F.col(f"`{c}`").alias(RAW_HEADERS.get(c, c)) for c in raw.columns])
+    missing = [F.lit(None).cast(t).alias(c) for c, t in OPTIONAL_COLUMNS.items() if c not in renamed.columns]
+    return renamed.select("*", *missing) if missing else renamed
+
+
 def measure_columns() -> list[Column]:
     """Typed station count and price measures of a line with text measures."""
     return [parse_integer_part("stations").alias("stations")] + [

@@ -21,6 +21,7 @@ import re
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.operators.conform import as_survey_lines
 from pricelake.operators.snapshots import DATA_FILE_PATTERN, SNAPSHOT_PATTERN
 from pricelake.sources.tsv import tsv_scan, tsv_write
 
@@ -153,8 +154,12 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_landed(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Landed survey text with the id columns typed (text values unchanged)."""
-    raw = tsv_scan(spark, path)
+    """Landed survey text with the id columns typed (text values unchanged).
+
+    Raw Portuguese headers are renamed and absent optional columns are added
+    as NULLs (``conform.as_survey_lines``).
+    """
+    raw = as_survey_lines(tsv_scan(spark, path))
     typed = {
         "municipality_id": "bigint",
         "delivery_id": "bigint",

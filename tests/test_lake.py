@@ -155,3 +155,18 @@ def test_price_view_from_stored_star_equals_direct_rows(spark, area):
     stored = silver.star_load(spark, lake.silver_path(lake_root, lake_jobs.SOURCE, lake_jobs.DATASET))
     direct = star.analysis_rows(conform.survey_conform(lake.read_landed(spark, files)))
     assert sorted(map(tuple, star.price_view(stored).collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_star_build_reads_files_with_raw_headers(spark):
+    """A delivered file with the raw Portuguese headers and no id columns."""
+    root = tempfile.mkdtemp(prefix="area-")
+    from pricelake.operators.conform import RAW_HEADERS
+    os.makedirs(f"{root}/20240101")
+    with open(f"{root}/20240101/2004-2021.tsv", "w", encoding="utf-8") as out:
+        out.write("\t".join(RAW_HEADERS) + "\tEXTRA\n")
+        for r in MINI:
+            out.write("\t".join(r) + "\tx\n")
+    lake_root = tempfile.mkdtemp(prefix="lake-")
+    report = {r.table_name: r.records for r in lake_jobs.star_build(spark, lake_root, bronze_root=root).collect()}
+    assert report == {"input": 11, "dim_region": 5, "dim_state": 6, "dim_product": 3,
+                      "dim_period": 2, "fact_prices": 11, "dropped": 0}
