@@ -332,3 +332,63 @@ def geo_rollup(view: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("gr") == 1, "national").when(F.col("gs") == 1, "region").otherwise("state")
     return g.select(*PRODUCT, level.alias("level"), "region", "state", "records", "mean_price", "stations")
+
+
+def margin_trend(view: DataFrame) -> DataFrame:
+    """Monthly mean retail margin per product and state, beside the mean price.
+
+    Only rows with both a margin and a price count (margins are surveyed
+    from late 2010); ``margin_ratio`` is the margin's share of the price.
+    """
+    rows = view.where(F.col("margin_avg").isNotNull() & F.col("price_avg").isNotNull())
+    g = rows.groupBy(*PRODUCT, "state", F.trunc("week_start", "month").alias("period")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        exact_mean("margin_avg").alias("mean_margin"),
+        exact_mean("price_avg").alias("mean_price"),
+    )
+    return g.select(*PRODUCT, "state", "period", "lines", "mean_margin", "mean_price",
+                    ratio(F.col("mean_margin"), F.col("mean_price")).alias("margin_ratio"))
+
+
+def price_dispersion(view: DataFrame) -> DataFrame:
+    """Within-week spread of station quotes per product and state.
+
+    ``mean_spread`` is the mean of price_max - price_min over rows with both;
+    ``mean_relative_spread`` the mean of that spread over price_avg where the
+    price is positive; ``mean_reported_cv`` the mean reported coefficient of
+    variation.  A wide spread signals weak price competition.
+    """
+    spread = (F.col("price_max") - F.col("price_min")).cast("double")
+    relative = F.when(F.col("price_avg") > 0, spread / F.col("price_avg").cast("double"))
+    return view.groupBy(*PRODUCT, "state").agg(
+        F.count(spread).alias("observations"),
+        F.avg(spread).alias("mean_spread"),
+        F.avg(relative).alias("mean_relative_spread"),
+        F.avg(F.col("price_cv").cast("double")).alias("mean_reported_cv"),
+    )
+
+
+def municipality_coverage(survey: DataFrame) -> DataFrame:
+    """Weeks reported per municipality and product, with the longest gap.
+
+    Rows are first reduced to distinct (municipality, product, unit, week),
+    so the window that finds consecutive weeks holds at most one row per
+    week of the survey, however many lines a municipality delivers.
+    ``longest_gap_weeks`` is the largest distance in weeks between two
+    consecutive reported weeks (0 when there is one week).
+    """
+    key = ["municipality_id", *PRODUCT]
+    rows = survey.where(F.col("week_start").isNotNull() & F.col("product").isNotNull()
+                        & F.col("unit").isNotNull())
+    weeks = rows.groupBy(*key, "week_start").agg(
+        F.max("municipality").alias("municipality"), F.max("state").alias("state"))
+    w = Window.partitionBy(*key).orderBy("week_start")
+    gaps = weeks.withColumn("gap", F.datediff("week_start", F.lag("week_start").over(w)) / 7.0)
+    return gaps.groupBy(*key).agg(
+        F.max("municipality").alias("municipality"),
+        F.max("state").alias("state"),
+        F.count(F.lit(1)).alias("weeks"),
+        F.min("week_start").alias("first_week"),
+        F.max("week_start").alias("last_week"),
+        F.coalesce(F.max("gap"), F.lit(0.0)).alias("longest_gap_weeks"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pricelake.operators.conform_sql import CONFORMED_SURVEY_SQL
 from pricelake.operators.star_sql import PRICE_VIEW_SQL
 
 V = f"({PRICE_VIEW_SQL})"
@@ -176,3 +177,37 @@ SELECT product, unit,
        sum(stations)::BIGINT AS stations
 FROM {V} GROUP BY product, unit, ROLLUP (region, state)
 """
+
+MARGIN_TREND_SQL = f"""
+SELECT product, unit, state, date_trunc('month', week_start)::DATE AS period, count(*)::BIGINT AS lines,
+       avg(margin_avg)::DOUBLE AS mean_margin, avg(price_avg)::DOUBLE AS mean_price,
+       CASE WHEN avg(price_avg) = 0 THEN NULL ELSE (avg(margin_avg) / avg(price_avg))::DOUBLE END AS margin_ratio
+FROM {V} WHERE margin_avg IS NOT NULL AND price_avg IS NOT NULL
+GROUP BY product, unit, state, date_trunc('month', week_start)
+"""
+
+PRICE_DISPERSION_SQL = f"""
+SELECT product, unit, state, count(price_max - price_min)::BIGINT AS observations,
+       avg((price_max - price_min)::DOUBLE) AS mean_spread,
+       avg(CASE WHEN price_avg > 0 THEN (price_max - price_min)::DOUBLE / price_avg::DOUBLE END) AS mean_relative_spread,
+       avg(price_cv::DOUBLE) AS mean_reported_cv
+FROM {V} GROUP BY product, unit, state
+"""
+
+MUNICIPALITY_COVERAGE_SQL = f"""
+WITH weeks AS (
+  SELECT municipality_id, product, unit, week_start, max(municipality) AS municipality, max(state) AS state
+  FROM ({CONFORMED_SURVEY_SQL})
+  WHERE week_start IS NOT NULL AND product IS NOT NULL AND unit IS NOT NULL
+  GROUP BY municipality_id, product, unit, week_start
+),
+gaps AS (
+  SELECT *, date_diff('day', lag(week_start) OVER (PARTITION BY municipality_id, product, unit ORDER BY week_start),
+                      week_start) / 7.0 AS gap
+  FROM weeks
+)
+SELECT municipality_id, product, unit, max(municipality) AS municipality, max(state) AS state,
+       count(*)::BIGINT AS weeks, min(week_start) AS first_week, max(week_start) AS last_week,
+       coalesce(max(gap), 0.0)::DOUBLE AS longest_gap_weeks
+FROM gaps GROUP BY municipality_id, product, unit
+"""

@@ -168,6 +168,12 @@ region_product_matrix = _analytics(analytics.region_product_matrix)
 approx_price_quantiles = _analytics(analytics.approx_price_quantiles)
 weekly_national_index = _analytics(analytics.weekly_national_index)
 geo_rollup = _analytics(analytics.geo_rollup)
+margin_trend = _analytics(analytics.margin_trend)
+price_dispersion = _analytics(analytics.price_dispersion)
+
+
+def municipality_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.municipality_coverage(conformed_survey(spark, folder))
 
 
 # --- quality ---------------------------------------------------------------------

@@ -59,6 +59,9 @@ CASES = {
     "region_product_matrix": (jobs.region_product_matrix, A.REGION_MATRIX_SQL),
     "weekly_national_index": (jobs.weekly_national_index, A.WEEKLY_INDEX_SQL),
     "geo_rollup": (jobs.geo_rollup, A.GEO_ROLLUP_SQL),
+    "margin_trend": (jobs.margin_trend, A.MARGIN_TREND_SQL),
+    "price_dispersion": (jobs.price_dispersion, A.PRICE_DISPERSION_SQL),
+    "municipality_coverage": (jobs.municipality_coverage, A.MUNICIPALITY_COVERAGE_SQL),
     "schema_contract": (jobs.schema_contract, Q.SURVEY_SCHEMA_CHECK_SQL),
     "null_profile": (jobs.null_profile, Q.NULLS_PER_COLUMN_SQL),
     "cardinality_profile": (jobs.cardinality_profile, Q.DISTINCT_VALUES_PER_COLUMN_SQL),
