@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import star
+from pricelake.operators import conform, star
 from pricelake.operators.conform import survey_conform
 from pricelake.sources import lake, silver
 from pricelake.functions.stats import exact_mean
@@ -41,6 +41,29 @@ def star_build(spark: SparkSession, lake_root: str, source: str = SOURCE, datase
     return spark.createDataFrame(list(counts.items()), "table_name string, records bigint")
 
 
+def quarantine_split(raw: DataFrame, accepted_path: str, quarantine_path: str) -> dict[str, int]:
+    """Write conformed lines breaking no survey rule to ``accepted_path`` and
+    the others, with their reasons, to ``quarantine_path``.
+
+    Rows are counted by observations during the writes themselves; the job
+    raises unless accepted + quarantined = input.  Returns the three counts.
+    """
+    marked = conform.mark_bad_rows(raw)
+    seen = Observation("accepted")
+    flagged = Observation("quarantined")
+    bad = F.col("reasons").isNotNull()
+    (conform.accepted_rows(marked.observe(seen, F.count(F.lit(1)).alias("input"),
+                                          F.count_if(~bad).alias("accepted")))
+     .write.mode("overwrite").parquet(accepted_path))
+    (conform.quarantined_rows(marked).observe(flagged, F.count(F.lit(1)).alias("quarantined"))
+     .write.mode("overwrite").parquet(quarantine_path))
+    counts = {"input": seen.get["input"], "accepted": seen.get["accepted"],
+              "quarantined": flagged.get["quarantined"]}
+    if counts["accepted"] + counts["quarantined"] != counts["input"]:
+        raise RuntimeError(f"quarantine split lost or doubled lines: {counts}")
+    return counts
+
+
 MART_COLUMNS = ["product", "unit", "state", "region", "week_start", "week_end", "year", "month"]
 
 

@@ -55,8 +55,10 @@ def survey_conform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    _, quarantined = conform.quarantine_bad_rows(read_survey(spark, folder))
-    return quarantined
+    """Split the survey into accepted and quarantined tables; return the quarantine."""
+    work = new_work_dir(spark, "quarantine")
+    lake_jobs.quarantine_split(read_survey(spark, folder), f"{work}/accepted", f"{work}/quarantined")
+    return spark.read.parquet(f"{work}/quarantined")
 
 
 # --- star ------------------------------------------------------------------------

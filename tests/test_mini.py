@@ -93,3 +93,13 @@ def test_fact_drop_reasons_add_up(spark):
     report = {r.table_name: r.records for r in star.star_run_report(survey).collect()}
     assert reasons == {"region": 1, "week_start": 1}
     assert report["input"] == report["fact_prices"] + report["dropped"] == 13
+
+
+def test_quarantine_split_writes_both_tables(spark, tmp_path):
+    from pricelake.plans import lake_jobs
+    rows = complete(with_change(region=None) + [with_change(price_avg="-")[-1], with_change(week_start="x")[-1]])
+    counts = lake_jobs.quarantine_split(raw_frame(spark, rows), str(tmp_path / "ok"), str(tmp_path / "bad"))
+    assert counts == {"input": 14, "accepted": 11, "quarantined": 3}
+    bad = {r.reasons for r in spark.read.parquet(str(tmp_path / "bad")).collect()}
+    assert bad == {"null_region", "null_price", "bad_week_start"}
+    assert spark.read.parquet(str(tmp_path / "ok")).count() == 11
