@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the price analytics; see ``conform_sql``."""
+"""DuckDB statements of what the price analytics return; see ``conform_sql``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the conforming operators.
+"""DuckDB statements of what the conforming operators return.
 
 Each constant states, over views named after the delivered tables
 (fuel_survey, deliveries, state_codes), what the operator of the same name

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the quality checks; see ``conform_sql``."""
+"""DuckDB statements of what the quality checks return; see ``conform_sql``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the standard reports; see ``conform_sql``."""
+"""DuckDB statements of what the standard reports return; see ``conform_sql``."""
 
 from __future__ import annotations
 

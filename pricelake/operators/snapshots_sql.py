@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for deliveries and the current state; see ``conform_sql``."""
+"""DuckDB statements of what the delivery and current-state operators return; see ``conform_sql``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the star operators; see ``conform_sql``."""
+"""DuckDB statements of what the star operators return; see ``conform_sql``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the lake jobs; see ``pricelake.operators.conform_sql``."""
+"""DuckDB statements of what the lake jobs return; see ``pricelake.operators.conform_sql``."""
 
 from __future__ import annotations
 

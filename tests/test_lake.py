@@ -170,3 +170,15 @@ def test_star_build_reads_files_with_raw_headers(spark):
     report = {r.table_name: r.records for r in lake_jobs.star_build(spark, lake_root, bronze_root=root).collect()}
     assert report == {"input": 11, "dim_region": 5, "dim_state": 6, "dim_product": 3,
                       "dim_period": 2, "fact_prices": 11, "dropped": 0}
+
+
+def test_star_rebuild_gives_the_same_tables(spark, area):
+    files = lake.all_snapshot_files(spark, area)
+    tables = []
+    for _ in range(2):
+        lake_root = tempfile.mkdtemp(prefix="lake-")
+        lake_jobs.star_build(spark, lake_root, inputs=files)
+        stored = silver.star_tables(spark, lake.silver_path(lake_root, lake_jobs.SOURCE, lake_jobs.DATASET))
+        tables.append({n: sorted(map(tuple, (df.drop("fact_id") if n == "fact_prices" else df).collect()))
+                       for n, df in stored.items()})
+    assert tables[0] == tables[1]

@@ -91,6 +91,6 @@ def connections(data_root):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, connections, name, scale):
+def test_matches_sql_statement(spark, data_root, connections, name, scale):
     job, sql = CASES[name]
     assert_same_rows(job(spark, os.path.join(data_root, scale)), connections[scale], sql)
