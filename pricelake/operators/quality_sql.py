@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pricelake.operators.conform_sql import CONFORMED_SURVEY_SQL, sql_date, sql_decimal, sql_integer_part
 from pricelake.operators.star_sql import (
-    DIM_PERIOD_SQL,
     DIM_PRODUCT_SQL,
     DIM_REGION_SQL,
     DIM_STATE_SQL,
