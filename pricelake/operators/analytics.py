@@ -392,3 +392,25 @@ def municipality_coverage(survey: DataFrame) -> DataFrame:
         F.max("week_start").alias("last_week"),
         F.coalesce(F.max("gap"), F.lit(0.0)).alias("longest_gap_weeks"),
     )
+
+
+def regional_spread(view: DataFrame) -> DataFrame:
+    """Monthly gap between the dearest and the cheapest region per product.
+
+    Region means are taken per month from the rows; the dearest and cheapest
+    regions are named (ties to the smaller name) and ``spread`` is their
+    difference, a measure of regional convergence over time.
+    """
+    means = priced(view).groupBy(*PRODUCT, F.trunc("week_start", "month").alias("period"), "region").agg(
+        exact_mean().alias("mean_price"))
+    g = means.groupBy(*PRODUCT, "period").agg(
+        F.count(F.lit(1)).alias("regions"),
+        F.min(F.struct(F.col("mean_price"), F.col("region"))).alias("low"),
+        F.min(F.struct((-F.col("mean_price")).alias("neg"), F.col("region"))).alias("high"),
+    )
+    return g.select(
+        *PRODUCT, "period", "regions",
+        F.col("high.region").alias("dearest_region"), (-F.col("high.neg")).alias("dearest_mean"),
+        F.col("low.region").alias("cheapest_region"), F.col("low.mean_price").alias("cheapest_mean"),
+        ((-F.col("high.neg")) - F.col("low.mean_price")).alias("spread"),
+    )

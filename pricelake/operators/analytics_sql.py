@@ -211,3 +211,15 @@ SELECT municipality_id, product, unit, max(municipality) AS municipality, max(st
        coalesce(max(gap), 0.0)::DOUBLE AS longest_gap_weeks
 FROM gaps GROUP BY municipality_id, product, unit
 """
+
+REGIONAL_SPREAD_SQL = f"""
+WITH m AS (SELECT product, unit, date_trunc('month', week_start)::DATE AS period, region,
+                  avg(price_avg)::DOUBLE AS mean_price FROM {P} GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product, unit, period ORDER BY mean_price DESC, region) AS hi,
+                row_number() OVER (PARTITION BY product, unit, period ORDER BY mean_price, region) AS lo,
+                count(*) OVER (PARTITION BY product, unit, period) AS regions FROM m)
+SELECT h.product, h.unit, h.period, h.regions::BIGINT AS regions, h.region AS dearest_region,
+       h.mean_price AS dearest_mean, l.region AS cheapest_region, l.mean_price AS cheapest_mean,
+       h.mean_price - l.mean_price AS spread
+FROM r h JOIN r l ON h.hi = 1 AND l.lo = 1 AND h.product = l.product AND h.unit = l.unit AND h.period = l.period
+"""

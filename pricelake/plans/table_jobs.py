@@ -172,6 +172,7 @@ weekly_national_index = _analytics(analytics.weekly_national_index)
 geo_rollup = _analytics(analytics.geo_rollup)
 margin_trend = _analytics(analytics.margin_trend)
 price_dispersion = _analytics(analytics.price_dispersion)
+regional_spread = _analytics(analytics.regional_spread)
 
 
 def municipality_coverage(spark: SparkSession, folder: str) -> DataFrame:

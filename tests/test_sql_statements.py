@@ -61,6 +61,7 @@ CASES = {
     "geo_rollup": (jobs.geo_rollup, A.GEO_ROLLUP_SQL),
     "margin_trend": (jobs.margin_trend, A.MARGIN_TREND_SQL),
     "price_dispersion": (jobs.price_dispersion, A.PRICE_DISPERSION_SQL),
+    "regional_spread": (jobs.regional_spread, A.REGIONAL_SPREAD_SQL),
     "municipality_coverage": (jobs.municipality_coverage, A.MUNICIPALITY_COVERAGE_SQL),
     "schema_contract": (jobs.schema_contract, Q.SURVEY_SCHEMA_CHECK_SQL),
     "null_profile": (jobs.null_profile, Q.NULLS_PER_COLUMN_SQL),
