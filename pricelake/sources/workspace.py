@@ -53,13 +53,15 @@ BROADCAST_MAX_ROWS = 2_000_000
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for ``df`` only when it is proven small.
 
-    The side is computed once, kept (memory, spilling to disk) and counted;
-    it gets the hint when it holds at most ``max_rows`` rows.  Larger sides
-    are returned unhinted, leaving Spark to plan a shuffle join (with
-    adaptive skew-join splitting) instead.  A lost executor's share of the
-    kept side is recomputed from its lineage.
+    The side is kept (memory, spilling to disk) while at most
+    ``max_rows + 1`` of its rows are counted; it gets the hint when it holds
+    at most ``max_rows`` rows, and is then broadcast from the kept copy.  A
+    larger side is released and returned unhinted, leaving Spark to plan a
+    shuffle join (with adaptive skew-join splitting) instead.  A lost
+    executor's share of the kept side is recomputed from its lineage.
     """
     small = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
+    if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
-    return small
+    small.unpersist()
+    return df

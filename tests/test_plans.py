@@ -53,3 +53,16 @@ def test_windows_run_over_aggregates_not_rows(spark, tables):
 def test_group_statistics_are_broadcast(spark, tables):
     text = plan(jobs.price_outliers(spark, tables))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def _hinted(df) -> bool:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(True)
+    return "strategy=broadcast" in out.getvalue()
+
+
+def test_only_small_sides_get_the_broadcast_hint(spark):
+    from pricelake.sources.workspace import sized_broadcast
+    assert _hinted(sized_broadcast(spark.range(7), max_rows=10))
+    assert not _hinted(sized_broadcast(spark.range(50), max_rows=10))
