@@ -9,7 +9,7 @@ from pricelake.operators import conform, star
 from pricelake.operators.conform import survey_conform
 from pricelake.sources import lake, silver
 from pricelake.functions.stats import exact_mean
-from pricelake.sources.workspace import cut_lineage
+from pricelake.sources.workspace import cut_lineage, remove_staged, stage_parquet
 
 SOURCE = "open_portal"
 DATASET = "weekly-fuel-survey"
@@ -21,19 +21,22 @@ def star_build(spark: SparkSession, lake_root: str, source: str = SOURCE, datase
 
     ``inputs`` are landed files or folders; by default the newest valid
     snapshot below ``bronze_root`` (default: the lake's bronze dataset
-    folder).  The text is read twice: once for all four dimensions (one
-    grouping-sets aggregation, checkpointed) and once for the fact.  The
-    dimensions are committed before the fact.  Returns the run report
-    (input, each table, dropped) and raises if the fact written does not hold
-    every usable line.
+    folder).  The text is parsed once: the conformed lines are staged as
+    Parquet, and both the four dimensions (one grouping-sets aggregation,
+    checkpointed) and the fact read that columnar copy.  The dimensions are
+    committed before the fact.  Returns the run report (input, each table,
+    dropped) and raises if the fact written does not hold every usable line.
     """
     if inputs is None:
         root = bronze_root or lake.bronze_path(lake_root, source, dataset)
         _, inputs = lake.latest_snapshot(spark, root)
-    survey = survey_conform(lake.read_landed(spark, inputs))
-    built, members = star.build_star(survey)
-    written = silver.star_write(built, lake.silver_path(lake_root, source, dataset))
-    report = star.run_report_from_members(members)
+    survey, staged = stage_parquet(survey_conform(lake.read_landed(spark, inputs)), "conformed")
+    try:
+        built, members = star.build_star(survey)
+        written = silver.star_write(built, lake.silver_path(lake_root, source, dataset))
+        report = star.run_report_from_members(members)
+    finally:
+        remove_staged(spark, staged)
     counts = {r.table_name: r.records for r in report.collect()}
     mismatched = {t: (counts[t], n) for t, n in written.items() if counts[t] != n}
     if mismatched:

@@ -46,6 +46,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage_parquet(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet to a fresh shared work folder and read it back.
+
+    Later steps read the typed, columnar copy (only the columns they use)
+    instead of recomputing ``df``.  Returns the reread frame and its folder,
+    which the caller removes with ``remove_staged`` when done.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by ``stage_parquet`` in this run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 # Largest row count of a side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
