@@ -30,9 +30,9 @@ def canon(v):
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        # Spark gives naive datetimes in the process's local time zone; DuckDB
+        # gives aware ones.  Both are compared as UTC instants.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     return v
