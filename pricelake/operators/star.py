@@ -271,17 +271,34 @@ def named_states(star: Star) -> DataFrame:
     )
 
 
+def fact_members(star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(products, named states, periods) that fact rows can reference.
+
+    Fact rows always carry a product, unit, state, region and week start, so
+    members with a NULL in those names (malformed lines give many) can never
+    match; leaving them out keeps the sides to broadcast small.
+    """
+    products = star.dim_product.where(F.col("product").isNotNull() & F.col("unit").isNotNull())
+    states = star.dim_state.where(F.col("state").isNotNull()).join(
+        sized_broadcast(star.dim_region.where(F.col("region").isNotNull())), "region_id", "inner"
+    ).select("state_id", "state", "region_id", "region")
+    periods = star.dim_period.where(F.col("week_start").isNotNull())
+    return products, states, periods
+
+
 def price_view(star: Star) -> DataFrame:
     """Every fact row with product, unit, state, region and period attributes.
 
-    Each dimension is broadcast only after its size is checked; a dimension
-    too large to broadcast is joined by shuffle instead.
+    Each dimension, less the members no fact row can reference, is
+    broadcast only after its size is checked; one too large to broadcast is
+    joined by shuffle instead.
     """
+    products, states, periods = fact_members(star)
     return (
         star.fact_prices
-        .join(sized_broadcast(star.dim_product), "product_id", "inner")
-        .join(sized_broadcast(named_states(star)), "state_id", "inner")
-        .join(sized_broadcast(star.dim_period), "period_id", "inner")
+        .join(sized_broadcast(products), "product_id", "inner")
+        .join(sized_broadcast(states), "state_id", "inner")
+        .join(sized_broadcast(periods), "period_id", "inner")
         .select(*VIEW_COLUMNS)
     )
 
@@ -294,10 +311,11 @@ def fact_prices_narrow_keys(survey: DataFrame, star: Star) -> DataFrame:
     under two regions, a start with two ends) multiply rows.  On consistent
     keys this equals ``fact_prices``.
     """
-    states = named_states(star).select("state", F.col("region").alias("member_region"))
-    periods = star.dim_period.select("week_start", F.col("week_end").alias("member_end"))
-    regions = star.dim_region.select("region")
-    products = star.dim_product.select("product", "unit")
+    products, named, dated = fact_members(star)
+    states = named.select("state", F.col("region").alias("member_region"))
+    periods = dated.select("week_start", F.col("week_end").alias("member_end"))
+    regions = star.dim_region.where(F.col("region").isNotNull()).select("region")
+    products = products.select("product", "unit")
     rows = survey.where(usable(survey)).select("state", "region", "week_start", "product", "unit", "price_avg")
     return (
         rows.join(sized_broadcast(regions), "region", "left_semi")
