@@ -13,7 +13,6 @@ restart skip finished work.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from pricelake.operators.snapshots import (
     latest_by_key,
 )
 from pricelake.sources import lake
-from pricelake.sources.workspace import checkpoint_root, cut_lineage, sized_broadcast
+from pricelake.sources.workspace import cut_lineage, remove_staged, sized_broadcast, stage_parquet
 
 CURRENT_TABLE = "current_prices"
 MERGE_LOG = "merged_deliveries"
@@ -78,11 +77,12 @@ def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFr
     else:
         old = spark.createDataFrame([], updates.schema)
     combined = combine(old.select(*updates.columns), updates)
-    staged_path = f"{checkpoint_root(spark)}/pricelake/staged-{uuid.uuid4().hex[:12]}"
-    combined.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    (staged.hint("rebalance", partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table))
+    staged, staged_path = stage_parquet(combined, "partitions")
+    try:
+        (staged.hint("rebalance", partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table))
+    finally:
+        remove_staged(spark, staged_path)
 
 
 def keep_newest(old: DataFrame, new: DataFrame) -> DataFrame:
