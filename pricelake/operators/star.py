@@ -279,8 +279,9 @@ def fact_members(star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
     match; leaving them out keeps the sides to broadcast small.
     """
     products = star.dim_product.where(F.col("product").isNotNull() & F.col("unit").isNotNull())
+    # Both sides are dimensions; the joined result is size-checked by callers.
     states = star.dim_state.where(F.col("state").isNotNull()).join(
-        sized_broadcast(star.dim_region.where(F.col("region").isNotNull())), "region_id", "inner"
+        star.dim_region.where(F.col("region").isNotNull()), "region_id", "inner"
     ).select("state_id", "state", "region_id", "region")
     periods = star.dim_period.where(F.col("week_start").isNotNull())
     return products, states, periods
