@@ -139,9 +139,10 @@ def stream_weekly_with_cutoff(spark: SparkSession, root: str, out_dir: str, chec
     """Weekly mean per state and product, final once a lateness cutoff passes.
 
     The watermark trails the latest week seen by ``cutoff_days``; a week's
-    groups are written once the watermark passes it, and lines of that week
-    arriving later are dropped.  Weeks still open when the input ends are not
-    written.
+    groups are written at the end of the micro-batch in which the watermark
+    passes it (lines arriving in that same batch still count), and lines of
+    that week arriving afterwards are dropped.  Weeks still open when the
+    input ends are not written.
     """
     view = star.analysis_rows(survey_conform(survey_stream(spark, root, files_per_trigger)))
     timed = view.withColumn("week_time", F.col("week_start").cast("timestamp")) \

@@ -145,3 +145,20 @@ def test_stream_upserts_match_batch_results(spark):
     sums = view.groupBy("week_start", "state", "product", "unit").agg(F.count(F.lit(1)).alias("records"))
     assert {(r.week_start, r.state, r.product, r.unit, r.records) for r in weekly.collect()} == \
         {tuple(r) for r in sums.collect()}
+
+
+def test_cutoff_stream_drops_lines_arriving_after_the_cutoff(spark):
+    """Invented deliveries: a January week, two March deliveries that close it,
+    then a late January line, which is dropped."""
+    root = tempfile.mkdtemp(prefix="stream-area-")
+    work = tempfile.mkdtemp(prefix="stream-")
+    jan = ("2019-01-06", "2019-01-12") + MINI[0][2:]
+    mar = ("2019-03-03", "2019-03-09") + MINI[0][2:]
+    write_file(f"{root}/20190201/a.tsv", complete([jan, jan], delivery_id=1), mtime=dt.datetime(2019, 2, 1))
+    write_file(f"{root}/20190401/a.tsv", complete([mar], delivery_id=2), mtime=dt.datetime(2019, 4, 1))
+    write_file(f"{root}/20190415/a.tsv", complete([mar], delivery_id=3), mtime=dt.datetime(2019, 4, 15))
+    write_file(f"{root}/20190501/a.tsv", complete([jan], delivery_id=4), mtime=dt.datetime(2019, 5, 1))
+    got = streams.stream_weekly_with_cutoff(spark, root, f"{work}/out", f"{work}/ck",
+                                            cutoff_days=28, files_per_trigger=1)
+    # January is written with its two timely lines; March is still open.
+    assert {(r.week_start, r.records) for r in got.collect()} == {(dt.date(2019, 1, 6), 2)}
