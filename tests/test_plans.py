@@ -66,3 +66,17 @@ def test_only_small_sides_get_the_broadcast_hint(spark):
     from pricelake.sources.workspace import sized_broadcast
     assert _hinted(sized_broadcast(spark.range(7), max_rows=10))
     assert not _hinted(sized_broadcast(spark.range(50), max_rows=10))
+
+
+def test_gold_marts_and_dimensions_scan_the_survey_once(spark, tables):
+    from pyspark.sql import functions as F
+
+    from pricelake.operators import star
+    from pricelake.plans import lake_jobs
+    view = jobs.analysis_view(spark, tables)
+    marts = view.groupingSets([lake_jobs.FACT_SET, *lake_jobs.CUBE_SETS], *lake_jobs.MART_COLUMNS).agg(
+        F.count(F.lit(1)))
+    assert plan(marts).split("\n\n")[0].count("Scan parquet") == 1
+    members = star.dimension_members(jobs.conformed_survey(spark, tables))
+    tree = plan(members).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1 and "Expand" in tree
