@@ -22,14 +22,17 @@ from pricelake.sources.workspace import new_work_dir
 # --- shared inputs -------------------------------------------------------------
 
 def conformed_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed survey lines of the folder (every line kept)."""
     return conform.survey_conform(read_survey(spark, folder))
 
 
 def analysis_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis view: conformed lines that reach the fact."""
     return star.analysis_rows(conformed_survey(spark, folder))
 
 
 def in_memory_star(spark: SparkSession, folder: str) -> star.Star:
+    """The five star tables built from the folder, not stored."""
     built, _ = star.build_star(conformed_survey(spark, folder))
     return built
 
@@ -37,20 +40,24 @@ def in_memory_star(spark: SparkSession, folder: str) -> star.Star:
 # --- conforming ----------------------------------------------------------------
 
 def cast_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Station count and the six price measures typed; bad text to NULL."""
     return conform.cast_measures(read_survey(spark, folder))
 
 
 def parse_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Week bounds parsed to dates; bad dates to NULL."""
     return conform.parse_period(read_survey(spark, folder))
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """ISO week, month and year of every distinct parsed week start."""
     periods = conform.parse_period(read_survey(spark, folder), carry=())
     starts = periods.select("week_start").where(F.col("week_start").isNotNull()).distinct()
     return conform.calendar_parts(starts)
 
 
 def survey_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed survey lines: dates, calendar parts and measures."""
     return conformed_survey(spark, folder)
 
 
@@ -64,52 +71,64 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 # --- star ------------------------------------------------------------------------
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable ids of the distinct (state, region) pairs."""
     return star.surrogate_key(conformed_survey(spark, folder), ["state", "region"], "id")
 
 
 def dim_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Region dimension."""
     return star.dim_region(conformed_survey(spark, folder))
 
 
 def dim_state(spark: SparkSession, folder: str) -> DataFrame:
+    """State dimension, pointing to its region."""
     return star.dim_state(conformed_survey(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: one member per (product, unit)."""
     return star.dim_product(conformed_survey(spark, folder))
 
 
 def dim_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Period dimension: one member per (week start, week end)."""
     return star.dim_period(conformed_survey(spark, folder))
 
 
 def fact_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price fact with member ids, computed without joins."""
     return star.fact_prices(conformed_survey(spark, folder))
 
 
 def fact_prices_narrow_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact as name-only lookups give it (inconsistent keys fan out)."""
     survey = conformed_survey(spark, folder)
     built, _ = star.build_star(survey)
     return star.fact_prices_narrow_keys(survey, built)
 
 
 def price_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis view read back through the star joins."""
     return star.price_view(in_memory_star(spark, folder))
 
 
 def star_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in the input, each table, and dropped."""
     return star.star_run_report(conformed_survey(spark, folder))
 
 
 def fact_drop_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropped lines per first missing key."""
     return star.fact_drop_report(conformed_survey(spark, folder))
 
 
 def fact_aggregated(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per product, state, region and week with combined measures."""
     return star.fact_aggregated(analysis_view(spark, folder))
 
 
 def dimension_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """State and region abbreviations for every state member."""
     built = in_memory_star(spark, folder)
     return star.dimension_codes(star.named_states(built), read_state_codes(spark, folder))
 
@@ -117,34 +136,41 @@ def dimension_codes(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------------
 
 def filter_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular gasoline rows of the view (exact name)."""
     return reports.filter_product(analysis_view(spark, folder)).select(
         "product", "unit", "state", "region", "week_start", "price_avg", "price_min", "price_max"
     )
 
 
 def price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """count, mean, min and max of the gasoline price columns."""
     return reports.price_summary(analysis_view(spark, folder))
 
 
 def product_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per product name, largest first."""
     return reports.product_distribution(analysis_view(spark, folder))
 
 
 def product_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price and rows per product name, dearest first."""
     return reports.product_avg_price(analysis_view(spark, folder))
 
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The five states with the dearest regular gasoline."""
     return reports.top_states(analysis_view(spark, folder))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five view rows in a fixed order."""
     return reports.preview(analysis_view(spark, folder))
 
 
 # --- analytics -------------------------------------------------------------------
 
 def _analytics(operator):
+    """Wrap a view operator as a job over a folder of tables."""
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return operator(analysis_view(spark, folder))
     job.__name__ = operator.__name__
@@ -176,58 +202,71 @@ regional_spread = _analytics(analytics.regional_spread)
 
 
 def municipality_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks reported per municipality and product, with the longest gap."""
     return analytics.municipality_coverage(conformed_survey(spark, folder))
 
 
 # --- quality ---------------------------------------------------------------------
 
 def schema_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected survey columns, their stored types and unconvertible values."""
     return quality.schema_contract(read_survey(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count per raw column."""
     return quality.null_profile(read_survey(spark, folder))
 
 
 def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct values per raw column, NULL counted."""
     return quality.cardinality_profile(read_survey(spark, folder))
 
 
 def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct values per raw column, exact when small."""
     return quality.approx_cardinality_profile(read_survey(spark, folder))
 
 
 def rule_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The star quality rules against their expected counts."""
     return quality.rule_checks(in_memory_star(spark, folder).tables())
 
 
 def key_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural keys with more than one companion value."""
     return quality.key_consistency_check(conformed_survey(spark, folder))
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines delivered more than once verbatim."""
     return quality.duplicate_line_report(read_survey(spark, folder))
 
 
 def name_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Name spellings differing only in case, spaces, accents or form."""
     return quality.name_variant_report(read_survey(spark, folder))
 
 
 def data_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All star checks in one report."""
     return quality.data_quality_suite(in_memory_star(spark, folder))
 
 
 # --- deliveries and current state --------------------------------------------------
 
 def snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Current survey state: newest delivery per natural key."""
     return snapshots.snapshot_dedup(conformed_survey(spark, folder), read_deliveries(spark, folder))
 
 
 def corrections_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys restated by later deliveries, first and latest price."""
     return snapshots.corrections_report(conformed_survey(spark, folder), read_deliveries(spark, folder))
 
 
 def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: validity, lines, repeats, weeks and late lines."""
     return snapshots.delivery_reconciliation(read_survey(spark, folder), read_deliveries(spark, folder))
 
 
@@ -241,22 +280,26 @@ def _built_silver(spark: SparkSession, folder: str) -> tuple[str, dict[str, int]
 
 
 def star_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a freshly built star; rows read back per table."""
     _, written = _built_silver(spark, folder)
     return silver.written_report(spark, written)
 
 
 def star_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a stored star and register its tables for SQL."""
     silver_dir, _ = _built_silver(spark, folder)
     return silver.star_read(spark, silver_dir, register=True)
 
 
 def table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Committed marker, files, bytes and rows of each stored table."""
     silver_dir, _ = _built_silver(spark, folder)
     return silver.table_audit(spark, silver_dir)
 
 
 def layer_snapshot_write(spark: SparkSession, folder: str, layer: str = "silver",
                          date: str = "20210501") -> DataFrame:
+    """Keep a dated silver version of the conformed survey and read it back."""
     root = new_work_dir(spark, "lake")
     return lake.layer_snapshot_write(conformed_survey(spark, folder), root, layer, "weekly_fuel_survey", date)
 
@@ -268,14 +311,17 @@ def _analysed_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuel_price_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The four standard reports from a rebuilt, stored star."""
     return analysis.fuel_price_analysis(_analysed_view(spark, folder))
 
 
 def gas_price_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The gasoline reports from a rebuilt, stored star."""
     return analysis.gas_price_report(_analysed_view(spark, folder))
 
 
 def gold_marts_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the gold marts by year into a fresh gold folder."""
     gold_root = f"{new_work_dir(spark, 'lake')}/gold"
     return lake_jobs.gold_marts_publish(analysis_view(spark, folder), gold_root)
 
