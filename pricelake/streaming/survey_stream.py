@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import star
-from pricelake.operators.conform import mark_bad_rows, quarantined_rows, survey_conform
+from pricelake.operators.conform import CONFORMED_COLUMNS, mark_bad_rows, quarantined_rows, survey_conform
 from pricelake.operators.snapshots import NATURAL_KEY, delivery_times
 from pricelake.plans.merge import STATE_COLUMNS, keep_newest, rewrite_partitions
 from pricelake.sources.tables import SURVEY_COLUMNS
@@ -49,20 +49,26 @@ def stream_survey_ingest(spark: SparkSession, root: str, silver_dir: str, checkp
                          files_per_trigger: int = 50) -> DataFrame:
     """Conform arriving lines and append them to silver, quarantine as a side output.
 
-    Two queries with their own checkpoints read the same files: every
-    conformed line goes to ``<silver_dir>/survey``; lines breaking a survey
-    rule also go to ``<silver_dir>/quarantine`` with their reasons.  Both use
-    the file sink, whose commit log makes each batch land exactly once.
-    Returns the silver survey table.
+    One query parses each arriving line once.  Every conformed line goes to
+    ``<silver_dir>/survey`` and lines breaking a survey rule also go, with
+    their reasons, to ``<silver_dir>/quarantine``.  Each micro-batch is
+    written to its own ``batch=<id>`` folder in both tables, replacing that
+    folder, so a batch replayed after a restart replaces itself: every line
+    lands exactly once.  Returns the silver survey table.
     """
-    lines = survey_stream(spark, root, files_per_trigger)
-    _run(survey_conform(lines).writeStream.format("parquet")
-         .option("checkpointLocation", f"{checkpoint_dir}/survey")
-         .option("path", f"{silver_dir}/survey"))
-    _run(quarantined_rows(mark_bad_rows(survey_stream(spark, root, files_per_trigger))).writeStream
-         .format("parquet")
-         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-         .option("path", f"{silver_dir}/quarantine"))
+    marked = mark_bad_rows(survey_stream(spark, root, files_per_trigger))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.select(*CONFORMED_COLUMNS).write.mode("overwrite").parquet(
+                f"{silver_dir}/survey/batch={batch_id}")
+            quarantined_rows(batch).write.mode("overwrite").parquet(
+                f"{silver_dir}/quarantine/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    _run(marked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
     return spark.read.parquet(f"{silver_dir}/survey")
 
 
