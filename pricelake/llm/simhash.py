@@ -22,7 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.components import connected
@@ -65,14 +65,14 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(bits * 2 > n).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, bits`` of every row; NULL texts count as empty."""
+def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A text column's fingerprints as signed integers; NULL counts as empty."""
 
     @F.pandas_udf("long")
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", bits(whole_text(F.col("text"))).alias("bits"))
+    return bits(whole_text(text))
 
 
 class BKTree:
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     are linked like any other.  Repeated rows stay repeated; an empty table
     gives an empty result.
     """
-    marked, _ = stage_parquet(fingerprints(docs, shingle_words), "simhash")
+    marked, _ = stage_parquet(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("bits")), "simhash")
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc"))
     found = connected(fingerprint_links(distinct, max_bits))
     grouped = distinct.join(found.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
@@ -177,6 +177,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return marked.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
+def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The columns of ``docs`` with one row of each group of near duplicates.
+
+    The row with the smallest ``doc_id`` stays; if rows tie for it, one of
+    them does.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits)
+    kept = found.where("doc_id <=> component_id").groupBy("component_id").agg(F.min("bits").alias("kept_bits"))
+    rows = docs.select(F.struct("*").alias("row"), fingerprint(F.col("text"), shingle_words).alias("bits"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("component_id")) & (F.col("bits") == F.col("kept_bits"))
+    return (
+        rows.join(kept, same, "left_semi").withColumn("id", F.col("row.doc_id"))
+        .dropDuplicates(["id", "bits"]).select("row.*")
+    )
+
+
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate components of the whole documents table."""
     found = near_duplicates(read_documents(spark, tables))
