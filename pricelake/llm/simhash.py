@@ -159,9 +159,10 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Every row's fingerprint and component: ``doc_id, bits, component_id``.
+    """Every row's fingerprint and component: ``doc_id, bits, component, component_id``.
 
-    A component is named by its smallest ``doc_id``; NULL ids never name one
+    ``component`` is one of the component's fingerprints; ``component_id`` is
+    its smallest ``doc_id``; NULL ids never name one
     unless all its ids are NULL.  Texts without words share fingerprint 0 and
     are linked like any other.  Repeated rows stay repeated; an empty table
     gives an empty result.
@@ -173,8 +174,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         "group", F.coalesce("component", "bits")
     )
     names = grouped.groupBy("group").agg(F.min("first_doc").alias("component_id"))
-    named = grouped.join(names, "group").select("bits", "component_id")
-    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+    named = grouped.join(names, "group").select("bits", F.col("group").alias("component"), "component_id")
+    return marked.join(named, "bits").select("doc_id", "bits", "component", "component_id")
 
 
 def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -184,9 +185,11 @@ def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     them does.
     """
     found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where("doc_id <=> component_id").groupBy("component_id").agg(F.min("bits").alias("kept_bits"))
+    kept = found.where("doc_id <=> component_id").groupBy("component").agg(
+        F.min("component_id").alias("kept_id"), F.min("bits").alias("kept_bits")
+    )
     rows = docs.select(F.struct("*").alias("row"), fingerprint(F.col("text"), shingle_words).alias("bits"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("component_id")) & (F.col("bits") == F.col("kept_bits"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("bits") == F.col("kept_bits"))
     return (
         rows.join(kept, same, "left_semi").withColumn("id", F.col("row.doc_id"))
         .dropDuplicates(["id", "bits"]).select("row.*")
