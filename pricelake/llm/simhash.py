@@ -35,6 +35,7 @@ HASH_SEED = 42
 BLOCKS = 8
 # Hashes of a long text are counted in runs of this many.
 RUN = 1 << 18
+ALL_BITS = (1 << 64) - 1
 
 
 def _votes(hashes: Iterator[int]) -> tuple[np.ndarray, int]:
@@ -75,6 +76,11 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return bits(whole_text(text))
 
 
+def distance(a: int, b: int) -> int:
+    """Bits in which two signed 64-bit fingerprints differ."""
+    return ((a ^ b) & ALL_BITS).bit_count()
+
+
 class BKTree:
     """Fingerprints as a tree whose edges carry Hamming distances."""
 
@@ -86,23 +92,23 @@ class BKTree:
         if self.root is None:
             self.root = item
         node = self.root
-        while distance := (node ^ item).bit_count():
+        while apart := distance(node, item):
             edges = self.children.setdefault(node, {})
-            if distance not in edges:
-                edges[distance] = item
+            if apart not in edges:
+                edges[apart] = item
                 return
-            node = edges[distance]
+            node = edges[apart]
 
     def near(self, item: int, radius: int) -> Iterator[int]:
         """Members at most ``radius`` bits from ``item``."""
         stack = [] if self.root is None else [self.root]
         while stack:
             node = stack.pop()
-            distance = (node ^ item).bit_count()
-            if distance <= radius:
+            apart = distance(node, item)
+            if apart <= radius:
                 yield node
             for edge, child in self.children.get(node, {}).items():
-                if abs(edge - distance) <= radius:
+                if abs(edge - apart) <= radius:
                     stack.append(child)
 
 
