@@ -32,9 +32,12 @@ def price_extremes(view: DataFrame, by: tuple[str, ...] = ("product", "unit", "r
     """Lowest price_min and highest price_max per group, with where and when.
 
     The state and week of each extreme come from the row holding it; ties go
-    to the earliest week, then the smallest state name.  One aggregation: the
-    extreme and its place travel together as a struct.
+    to the earliest week, then the smallest state name.  Prices are first
+    reduced per week and state by hash aggregation; only those few rows are
+    then compared as structs of a price and its place.
     """
+    view = view.groupBy(*dict.fromkeys([*by, "week_start", "state"])).agg(
+        F.min("price_min").alias("price_min"), F.max("price_max").alias("price_max"))
     low = F.when(F.col("price_min").isNotNull(), F.struct(
         F.col("price_min").alias("p"), F.col("week_start").alias("w"), F.col("state").alias("s")))
     high = F.when(F.col("price_max").isNotNull(), F.struct(
@@ -397,11 +400,13 @@ def municipality_coverage(survey: DataFrame) -> DataFrame:
 def regional_spread(view: DataFrame) -> DataFrame:
     """Monthly gap between the dearest and the cheapest region per product.
 
-    Region means are taken per month from the rows; the dearest and cheapest
+    Only the five regions take part; misspelled names are left out.  Region
+    means are taken per month from the rows; the dearest and cheapest
     regions are named (ties to the smaller name) and ``spread`` is their
     difference, a measure of regional convergence over time.
     """
-    means = priced(view).groupBy(*PRODUCT, F.trunc("week_start", "month").alias("period"), "region").agg(
+    rows = priced(view).where(F.col("region").isin(REGIONS))
+    means = rows.groupBy(*PRODUCT, F.trunc("week_start", "month").alias("period"), "region").agg(
         exact_mean().alias("mean_price"))
     g = means.groupBy(*PRODUCT, "period").agg(
         F.count(F.lit(1)).alias("regions"),

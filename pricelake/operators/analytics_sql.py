@@ -214,7 +214,8 @@ FROM gaps GROUP BY municipality_id, product, unit
 
 REGIONAL_SPREAD_SQL = f"""
 WITH m AS (SELECT product, unit, date_trunc('month', week_start)::DATE AS period, region,
-                  avg(price_avg)::DOUBLE AS mean_price FROM {P} GROUP BY ALL),
+                  avg(price_avg)::DOUBLE AS mean_price FROM {P}
+           WHERE region IN ('NORTE', 'NORDESTE', 'CENTRO OESTE', 'SUDESTE', 'SUL') GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY product, unit, period ORDER BY mean_price DESC, region) AS hi,
                 row_number() OVER (PARTITION BY product, unit, period ORDER BY mean_price, region) AS lo,
                 count(*) OVER (PARTITION BY product, unit, period) AS regions FROM m)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake.functions import parse_date, parse_decimal, parse_integer_part
+from pricelake.functions.keys import key_text
 from pricelake.operators.star import Star
 
 # Expected raw survey columns and their types: dates, text, an integer count
@@ -97,40 +98,23 @@ def cardinality_profile(df: DataFrame, cols: list[str] | None = None) -> DataFra
     return _unpivot(one, cols, "column_name", "distinct_count")
 
 
-def column_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Long form of ``df``: one (column_name, value as text) row per cell.
-
-    Casting to text is one-to-one for the survey's types, so distinct values
-    stay distinct.  Aggregating this frame by column keeps one small
-    aggregation buffer per column instead of one very wide row.
-    """
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols
-    ])).alias("cell")).select("cell.*")
+# A sketch has two to this many buckets; 13 keeps the usual error near 1%.
+SKETCH_BITS = 13
 
 
-def approx_cardinality_profile(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01,
-                               exact_below: int = 1000) -> DataFrame:
+def approx_cardinality_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Estimated distinct non-NULL values per column, for very large inputs.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) estimate
-    every column in one aggregation; sketches merge partially before the
-    shuffle.  Columns estimated below ``exact_below`` are then counted
-    exactly, cheaply because their values are few, so small cardinalities
-    are exact.  The per-column estimates (one row per column) are the only
-    values brought to the driver.
+    One HyperLogLog sketch per column, all in one scan; sketches merge
+    partially before the shuffle.  Estimates lie within a few percent, and
+    small cardinalities come out exact.
     """
     cols = df.columns if cols is None else cols
-    cells = column_values(df, cols)
-    est = cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n"))
-    estimates = {r.column_name: int(r.n) for r in est.collect()}
-    small = [c for c in cols if estimates.get(c, 0) < exact_below]
-    if small:
-        exact = (cells.where(F.col("column_name").isin(small))
-                 .groupBy("column_name").agg(F.count_distinct("value").alias("n")))
-        estimates.update({r.column_name: int(r.n) for r in exact.collect()})
-    rows = [(c, estimates.get(c, 0)) for c in cols]
-    return df.sparkSession.createDataFrame(rows, "column_name string, distinct_estimate bigint")
+    one = df.groupBy().agg(*[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{c}`").cast("string"), SKETCH_BITS)), F.lit(0)).alias(c)
+        for c in cols
+    ])
+    return _unpivot(one, cols, "column_name", "distinct_estimate")
 
 
 # Foreign keys of the fact and the dimension holding each.
@@ -277,10 +261,12 @@ def data_quality_suite(star: Star, rules: list[tuple[str, str, int]] | None = No
 def duplicate_line_report(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Sets of lines equal in every column (NULL equals NULL), with their copy count."""
     cols = raw.columns if cols is None else cols
+    shown = ["week_start", "municipality_id", "product", "unit", "price_avg", "delivery_id"]
+    # A 128-bit digest stands for the other columns, so lines are not shuffled whole.
+    rest = F.unhex(F.md5(key_text(*[F.col(f"`{c}`") for c in cols if c not in shown])))
     return (
-        raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select("week_start", "municipality_id", "product", "unit", "price_avg", "delivery_id", "copies")
+        raw.groupBy(*shown, rest.alias("rest")).agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1).select(*shown, "copies")
     )
 
 

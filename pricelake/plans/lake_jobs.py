@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from pricelake.sources import lake, silver
 from pricelake.functions.stats import exact_mean
 from pricelake.sources.workspace import cut_lineage, remove_staged, stage_parquet
 
+log = logging.getLogger(__name__)
+
 SOURCE = "open_portal"
 DATASET = "weekly-fuel-survey"
 
@@ -158,7 +162,9 @@ def etl_run(spark: SparkSession, landing: str, lake_root: str, stage: str = "all
     ``landing``); transform builds the silver star from ``input_folder``
     (default: the newest valid bronze snapshot); load publishes the gold
     marts from the silver star.  With 'all', the first failure stops the run
-    and later stages are 'skipped'.  Records: lines landed, fact rows, gold
+    and later stages are 'skipped'; the error is logged with its traceback.
+    The star holds the newest snapshot only: where deliveries carry just new
+    lines, pass all of them by ``input_folder`` or use the merge.  Records: lines landed, fact rows, gold
     rows written; NULL unless the stage is 'ok'.
     """
     if stage != "all" and stage not in STAGES:
@@ -188,6 +194,7 @@ def etl_run(spark: SparkSession, landing: str, lake_root: str, stage: str = "all
         try:
             rows.append((name, "ok", int(run[name]())))
         except Exception:
+            log.exception("stage %s failed", name)
             failed = True
             rows.append((name, "failed", None))
     return spark.createDataFrame(rows, "stage string, status string, records bigint")

@@ -13,6 +13,7 @@ restart skip finished work.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,13 @@ from pricelake.operators.snapshots import (
     latest_by_key,
 )
 from pricelake.sources import lake
-from pricelake.sources.workspace import cut_lineage, remove_staged, sized_broadcast, stage_parquet
+from pricelake.sources.workspace import cut_lineage, remove_staged, sized_broadcast
 
 CURRENT_TABLE = "current_prices"
 MERGE_LOG = "merged_deliveries"
 BACKFILL_LOG = "backfill_progress"
+# Suffix of the folder beside a table that holds its unfinished rewrites.
+SWAPS = "_swaps"
 
 STATE_COLUMNS = [
     "week_start", "municipality_id", "product", "unit", "region", "state",
@@ -58,16 +61,35 @@ def _null_safe_in(col: str, values: list) -> F.Column:
     return cond
 
 
+def _swap(spark: SparkSession, table: str, swap: str, partition_by: str) -> None:
+    """Put staged rows in place of the partitions they belong to."""
+    (spark.read.parquet(f"{swap}/rows").hint("rebalance", partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table))
+    lake.touch(spark, f"{table}{SWAPS}/{swap.rsplit('/', 1)[1]}.done")
+
+
+def _finish_swaps(spark: SparkSession, table: str, partition_by: str) -> None:
+    """Repeat swaps that were staged completely but stopped before their end."""
+    done = {n.removesuffix(".done") for n in lake.file_names(spark, f"{table}{SWAPS}")}
+    for name in lake.folder_names(spark, f"{table}{SWAPS}"):
+        swap = f"{table}{SWAPS}/{name}"
+        if name not in done and lake.is_committed(spark, f"{swap}/rows"):
+            _swap(spark, table, swap, partition_by)
+
+
 def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
                        partition_by: str = "year") -> None:
     """Replace the partitions of ``table`` that ``updates`` touches with
     ``combine(old rows of those partitions, updates)``.
 
     The touched partition values are few (years), so they are collected.
-    The combined rows are staged below the checkpoint folder first, because a
-    table cannot be overwritten while it is being read.
+    The combined rows are staged next to the table first, because a table
+    cannot be overwritten while it is being read.  The staged copy is removed
+    only after the swap: should a swap stop halfway, the next call repeats it
+    from that copy, so no row is lost.
     """
     spark = updates.sparkSession
+    _finish_swaps(spark, table, partition_by)
     updates = cut_lineage(updates)
     parts = [r[0] for r in updates.select(partition_by).distinct().collect()]
     if not parts:
@@ -77,12 +99,10 @@ def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFr
     else:
         old = spark.createDataFrame([], updates.schema)
     combined = combine(old.select(*updates.columns), updates)
-    staged, staged_path = stage_parquet(combined, "partitions")
-    try:
-        (staged.hint("rebalance", partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table))
-    finally:
-        remove_staged(spark, staged_path)
+    swap = f"{table}{SWAPS}/{time.time_ns():020d}"
+    combined.write.parquet(f"{swap}/rows")
+    _swap(spark, table, swap, partition_by)
+    remove_staged(spark, f"{swap}/rows")
 
 
 def keep_newest(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -163,7 +183,8 @@ def snapshot_backfill(spark: SparkSession, landing: str, lake_root: str, deliver
 
     Each valid delivery's date is landed as a bronze snapshot (one job; the
     lines per delivery are counted during the write) and its lines are
-    merged into the silver star.  Progress is kept as one marker file per
+    merged into the silver star.  A further file for a date that has already
+    landed is added to that date's snapshot.  Progress is kept as one marker file per
     delivery and step (``<id>.landed.<lines>``, ``<id>.merged.<lines>``,
     ``<id>.ignored.0``), written right after the step, so a rerun after a stop
     resumes at the first unfinished delivery and never merges one twice.
@@ -224,8 +245,7 @@ def snapshot_backfill(spark: SparkSession, landing: str, lake_root: str, deliver
                 target = lake.bronze_path(lake_root, source, dataset, r.snapshot)
                 got = lake.land_date(spark, landing, target, r.snapshot, count_ids=by_date[r.snapshot])
                 if got is None:
-                    got = {d: lake.read_landed(spark, target).where(F.col("delivery_id") == d).count()
-                           for d in by_date[r.snapshot]}
+                    got = {d: lake.land_delivery(spark, landing, target, r.snapshot, d) for d in by_date[r.snapshot]}
                 counted.update(got)
             n = counted[r.delivery_id]
             if n == 0:

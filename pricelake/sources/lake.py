@@ -125,6 +125,18 @@ def land_date(spark: SparkSession, landing: str, target: str, date: str,
     return {i: int(got[f"d{i}"]) for i in ids}
 
 
+def land_delivery(spark: SparkSession, landing: str, target: str, date: str, delivery_id: int) -> int:
+    """Add one delivery's lines to a landed date, unless they are there; return their number."""
+    own = F.col("delivery_id").cast("bigint") == delivery_id
+    landed = tsv_scan(spark, target).where(own).count()
+    if landed:
+        return landed
+    files = [f[0] for f in data_files(spark, f"{landing.rstrip('/')}/{date}")]
+    if files:
+        tsv_write(tsv_scan(spark, files).where(own), target, mode="append")
+    return tsv_scan(spark, target).where(own).count()
+
+
 def land_snapshot(spark: SparkSession, landing: str, lake: str, source: str, dataset: str,
                   date: str, force: bool = False) -> DataFrame:
     """Land one delivery date's survey files as an immutable bronze snapshot.
@@ -153,6 +165,12 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in (fs.globStatus(p) or []) if st.isFile()]
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder``, in order (none when it is missing)."""
+    fs, p = _hadoop_path(spark, f"{folder.rstrip('/')}/*")
+    return sorted(st.getPath().getName() for st in (fs.globStatus(p) or []) if st.isDirectory())
+
+
 def read_landed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Landed survey text with the id columns typed (text values unchanged).
 

@@ -12,20 +12,23 @@ TSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A file whose header differs from the schema fails the read: columns
+    # would otherwise bind by position.
+    "enforceSchema": "false",
 }
 
 
 def tsv_scan(spark: SparkSession, path: str | list[str], infer: bool = False) -> DataFrame:
     """Read tab-separated files with a header row.
 
-    Columns bind by header name.  Without ``infer`` every column is text, so
-    the schema never depends on which dirty values occur; with it Spark
-    infers the narrowest type reading every value.  Empty fields are NULL.
+    The files of one call share one header; a file with other columns, or
+    with the same ones in another order, makes the read fail.  Without
+    ``infer`` every column is text, so the schema never depends on which dirty
+    values occur; with it Spark infers the narrowest of integer, long, double,
+    timestamp and text that reads every value.  Empty fields are NULL.
     """
-    reader = spark.read.options(**TSV_OPTIONS).option("inferSchema", str(infer).lower())
-    if not infer:
-        reader = reader.option("preferDate", "false")
-    return reader.csv(path)
+    options = {**TSV_OPTIONS, "inferSchema": str(infer).lower(), "preferDate": "false"}
+    return spark.read.options(**options).csv(path)
 
 
 def tsv_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -32,6 +32,8 @@ def survey_stream(spark: SparkSession, root: str, files_per_trigger: int = 50) -
         spark.readStream.schema(TEXT_SCHEMA).options(**TSV_OPTIONS)
         .option("pathGlobFilter", DATA_FILE_GLOB)
         .option("maxFilesPerTrigger", files_per_trigger)
+        # A file may arrive long after newer ones; by default Spark skips those older than a week.
+        .option("maxFileAge", "36500d")
         .csv(f"{root.rstrip('/')}/*")
     )
     typed = {"municipality_id": "bigint", "delivery_id": "bigint", "landed_at": "timestamp"}

@@ -162,3 +162,51 @@ def test_cutoff_stream_drops_lines_arriving_after_the_cutoff(spark):
                                             cutoff_days=28, files_per_trigger=1)
     # January is written with its two timely lines; March is still open.
     assert {(r.week_start, r.records) for r in got.collect()} == {(dt.date(2019, 1, 6), 2)}
+
+
+def test_streams_read_files_that_arrive_late(spark):
+    """A file last changed weeks before the newest one read so far still counts."""
+    root, work = tempfile.mkdtemp(prefix="stream-area-"), tempfile.mkdtemp(prefix="stream-")
+    _landing(root, [3])
+    streams.stream_survey_ingest(spark, root, f"{work}/silver", f"{work}/ck")
+    _landing(root, [0])
+    survey = streams.stream_survey_ingest(spark, root, f"{work}/silver", f"{work}/ck")
+    assert {(r.delivery_id, r["count"]) for r in survey.groupBy("delivery_id").count().collect()} == {(100, 3), (103, 3)}
+
+
+def test_backfill_merges_a_second_file_for_a_landed_date(spark):
+    landing, lake_root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="lake-")
+    _landing(landing, range(1))
+    first = _deliveries(spark).where("delivery_id = 100")
+    merge.snapshot_backfill(spark, landing, lake_root, first, "s", "weekly-fuel-survey")
+    rows = complete(MINI[5:7], delivery_id=200, landed=dt.datetime(2019, 1, 1))
+    write_file(f"{landing}/20190101/part-00001-y.csv", rows)
+    second = spark.createDataFrame(
+        [(200, "s", "weekly-fuel-survey", "20190101", "part-00001-y.csv", dt.datetime(2019, 1, 1, 5), None)], SCHEMA_D)
+    for _ in range(2):
+        done = merge.snapshot_backfill(spark, landing, lake_root, first.union(second), "s", "weekly-fuel-survey")
+        assert {tuple(r) for r in done.collect()} == {(100, "20190101", "merged", 3), (200, "20190101", "merged", 2)}
+
+
+def test_a_swap_that_fails_halfway_is_finished_by_the_next_call(spark, monkeypatch):
+    table = f"{tempfile.mkdtemp(prefix='swap-')}/t"
+
+    def rewrite(*rows):
+        merge.rewrite_partitions(table, spark.createDataFrame(rows, "k int, year int"), lambda old, new: old.union(new))
+
+    rewrite((1, 2019), (2, 2020))
+    swap = merge._swap
+
+    def broken(spark, table, *rest):
+        # Leaves the partition emptied, as a stopped overwrite can.
+        spark.createDataFrame([], "k int, year int").write.mode("overwrite").partitionBy("year").parquet(table)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(merge, "_swap", broken)
+    with pytest.raises(RuntimeError):
+        rewrite((3, 2019), (4, 2020))
+    monkeypatch.setattr(merge, "_swap", swap)
+    rewrite((5, 2021))
+    rewrite((6, 2019))
+    assert {tuple(r) for r in spark.read.parquet(table).select("k", "year").collect()} == {
+        (1, 2019), (2, 2020), (3, 2019), (4, 2020), (5, 2021), (6, 2019)}
