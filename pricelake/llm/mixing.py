@@ -59,6 +59,11 @@ def _prefix(hashed: Column, level: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - LEVEL_BITS * level)
 
 
+def _settled(cuts: DataFrame) -> DataFrame:
+    """One row per source, written out so that no later plan repeats its making."""
+    return sized_broadcast(stage_parquet(cuts, "mix-cuts")[0])
+
+
 def hash_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: whole repeats of everything, and the threshold for one more.
 
@@ -72,7 +77,7 @@ def hash_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("prefix"),
     ).withColumn("need", F.col("target") - F.col("repeats") * F.col("source_size"))
     for level in range(1, LEVELS + 1):
-        cuts = sized_broadcast(cuts)
+        cuts = _settled(cuts)
         inside = F.col("source").eqNullSafe(F.col("cut_source"))
         if level > 1:
             inside = inside & (_prefix(F.col("hash"), level - 1) == F.col("prefix"))
@@ -121,7 +126,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> Dat
         docs.select("source", word_count(F.col("text")).alias("size"), hashed.alias("hash")), "mix"
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = sized_broadcast(hash_thresholds(rows, source_targets(sizes, weights, max_repeats)))
+    cuts = _settled(hash_thresholds(rows, source_targets(sizes, weights, max_repeats)))
     times = F.col("repeats") + F.when(_prefix(F.col("h"), LEVELS) < F.col("threshold"), 1).otherwise(0)
     held = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"), hashed.alias("h"))
     return held.join(cuts, F.col("row.source").eqNullSafe(F.col("cut_source"))).select(
