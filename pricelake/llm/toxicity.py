@@ -27,9 +27,9 @@ MAX_LABELLED = 10_000
 MAX_WORDS = 512
 # A word in five documents, all of a category that a seventh of them have, just passes.
 MIN_CHI_SQUARED = 30.0
-FOLDS = 5
+FOLDS = 4
 RIDGE = 3e-4
-STEPS = 400
+STEPS = 250
 REJECT_AT = 0.5
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -47,23 +47,23 @@ class Linear:
 
 
 def fit(x: np.ndarray, y: np.ndarray) -> Linear:
-    """Ridge logistic regression by accelerated gradient descent."""
+    """Ridge logistic regression by accelerated gradient descent, in single precision."""
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1)
         return Linear(np.zeros(x.shape[1]), float(np.log(share / (1 - share))))
-    x1 = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)])
-    v = np.ones(x1.shape[1])
+    x1, y = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32), y.astype(np.float32)
+    v = np.ones(x1.shape[1], dtype=np.float32)
     for _ in range(20):
-        v = x1.T @ (x1 @ v)
-        size = np.linalg.norm(v)
+        v = (x1 @ v) @ x1
+        size = float(np.linalg.norm(v))
         v /= size
-    step = 1 / (0.25 * size / len(y) + RIDGE)
-    ridge = np.append(np.full(x.shape[1], RIDGE), 0.0)
-    w = ahead = np.zeros(x1.shape[1])
+    step = np.float32(1 / (0.25 * size / len(y) + RIDGE))
+    ridge = np.append(np.full(x.shape[1], RIDGE), 0.0).astype(np.float32)
+    w = ahead = np.zeros(x1.shape[1], dtype=np.float32)
     for i in range(STEPS):
         p = 1 / (1 + np.exp(-np.clip(x1 @ ahead, -30, 30)))
-        new = ahead - step * (x1.T @ (p - y) / len(y) + ridge * ahead)
-        ahead, w = new + i / (i + 3) * (new - w), new
+        new = ahead - step * ((p - y) @ x1 / np.float32(len(y)) + ridge * ahead)
+        ahead, w = new + np.float32(i / (i + 3)) * (new - w), new
     return Linear(w[:-1], float(w[-1]))
 
 
