@@ -20,9 +20,9 @@ SHARDS = 16
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps documents whose toxicity stays below the threshold."""
+    """Keeps documents whose toxicity stays within the threshold."""
     scored = toxicity.score_toxicity(docs, read_table(spark, tables, "labels"))
-    return scored.where(F.col("toxicity.toxic") < toxicity.REJECT_AT).select(*docs.columns)
+    return scored.where(~F.col("toxicity.is_toxic")).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

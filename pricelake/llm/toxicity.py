@@ -4,6 +4,8 @@ Categories are predicted one after another.  Each category's model sees which
 telling words a text contains and the probabilities of the categories before
 it.  While training, those probabilities come from models that did not see the
 row (out-of-fold), so a later model learns how far to trust an earlier one.
+The same probabilities set each category's threshold: of the labelled documents
+without the category, at most a share of ``FALSE_ALARMS`` lies above it.
 
 The models are fitted on at most ``MAX_LABELLED`` labelled documents, chosen
 by hash; they are then applied to every document.
@@ -30,7 +32,9 @@ MIN_CHI_SQUARED = 30.0
 FOLDS = 4
 RIDGE = 3e-4
 STEPS = 250
-REJECT_AT = 0.5
+FALSE_ALARMS = 0.005
+# Room above the last document let through, so that its equals stay below too.
+MARGIN = 0.005
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -74,6 +78,7 @@ class Chain:
     categories: tuple[str, ...]
     words: dict[str, int]
     models: tuple[Linear, ...]
+    thresholds: tuple[float, ...]
 
     def features(self, texts) -> np.ndarray:
         x = np.zeros((len(texts), len(self.words)), dtype=np.float32)
@@ -89,17 +94,28 @@ class Chain:
         return x[:, len(self.words) :]
 
 
-def train_chain(x: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[Linear]:
-    """One model per column of ``labels``, each fed the earlier ones' predictions."""
-    models = []
+def threshold(y: np.ndarray, *predicted: np.ndarray) -> float:
+    """The lowest bound that keeps to ``FALSE_ALARMS`` under each prediction of ``y``."""
+    clean = y == 0
+    if not clean.any():
+        return 0.5
+    allowed = int(FALSE_ALARMS * clean.sum())
+    return max(float(np.sort(p[clean])[-1 - allowed]) for p in predicted) + MARGIN
+
+
+def train_chain(x: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> tuple[list[Linear], list[float]]:
+    """One model and threshold per column of ``labels``, each fed the earlier ones' predictions."""
+    models, thresholds = [], []
     for y in labels.T:
         unseen = np.zeros(len(y))
         for fold in np.unique(folds):
             held = folds == fold
             unseen[held] = fit(x[~held], y[~held]).predict(x[held])
         models.append(fit(x, y))
+        # The final model is held to the rate as well: its level may differ from the folds'.
+        thresholds.append(threshold(y, unseen, models[-1].predict(x)))
         x = np.hstack([x, unseen[:, None].astype(x.dtype)])
-    return models
+    return models, thresholds
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]) -> Chain:
@@ -150,16 +166,19 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]) -
     for i, row in enumerate(rows):
         x[i, [words[w] for w in row["words"]]] = 1
     y = np.array([[row[m] for m in marks] for row in rows]).reshape(len(rows), len(marks))
-    return Chain(categories, words, tuple(train_chain(x, y, np.array([row["fold"] for row in rows]))))
+    models, thresholds = train_chain(x, y, np.array([row["fold"] for row in rows]))
+    return Chain(categories, words, tuple(models), tuple(thresholds))
 
 
 def category_probabilities(text: Column, chain: Chain) -> Column:
-    """A struct column with the probability of every category."""
-    fields = ", ".join(f"`{c}`: double" for c in chain.categories)
+    """A struct column with every category's probability and, as ``is_<category>``,
+    whether that lies above its threshold."""
+    fields = ", ".join([f"`{c}`: double" for c in chain.categories] + [f"`is_{c}`: boolean" for c in chain.categories])
 
     @F.pandas_udf(f"struct<{fields}>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(chain.predict(texts).astype(float), columns=list(chain.categories))
+        found = pd.DataFrame(chain.predict(texts).astype(float), columns=list(chain.categories))
+        return found.join((found > chain.thresholds).add_prefix("is_"))
 
     return predict(whole_text(text))
 
@@ -169,7 +188,7 @@ CATEGORIES = ("quality", "toxic")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
-    """All columns of ``docs`` and the struct ``toxicity`` of probabilities.
+    """All columns of ``docs`` and the struct ``toxicity`` of probabilities and decisions.
 
     NULL texts count as empty.  Repeated rows are scored alike; an empty table
     gives an empty result.
@@ -183,5 +202,5 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     scored = score_toxicity(read_documents(spark, tables).select("doc_id", "text"), read_table(spark, tables, "labels"))
     return scored.select(
         "doc_id", F.col("toxicity.quality").alias("quality_probability"),
-        F.col("toxicity.toxic").alias("toxic_probability"), (F.col("toxicity.toxic") >= REJECT_AT).alias("is_toxic"),
+        F.col("toxicity.toxic").alias("toxic_probability"), "toxicity.is_toxic",
     )

@@ -73,6 +73,24 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.score_toxicity(odd_documents(spark), labels.limit(0), ("spam", "toxic")).count() == 10
 
 
+def test_one_telling_word_suffices_in_every_language(spark):
+    """Labelled toxic documents hold three telling words, the held-out ones just one."""
+    draw = np.random.default_rng(3)
+    rowset = []
+    for i in range(3000):
+        # Made-up languages; every tenth document is in the smaller one.
+        lang, toxic = "small" if i % 10 == 0 else "large", i % 7 == 0
+        words = list(draw.choice([f"{lang}plain{chr(97 + a)}{chr(97 + b)}" for a in range(20) for b in range(10)], 40))
+        telling = [f"{lang}rude{chr(97 + a)}" for a in range(6)]
+        rowset.append((i, " ".join(words + list(draw.choice(telling, 3 if i < 2000 else 1, replace=False)) * toxic), lang, toxic))
+    labels = spark.createDataFrame([(i, 1, int(t)) for i, _, _, t in rowset if i < 2000], "doc_id long, quality int, toxic int")
+    scored = toxicity.score_toxicity(documents(spark, [r[:2] for r in rowset]), labels).where("doc_id >= 2000")
+    found = dict(rows(scored, "doc_id", "toxicity.is_toxic"))
+    for lang in ("small", "large"):
+        assert np.mean([found[i] for i, _, of, t in rowset[2000:] if of == lang and t]) >= 0.9
+    assert np.mean([found[i] for i, _, _, t in rowset[2000:] if not t]) <= 0.02
+
+
 def test_language_model_counts_and_prefers_its_own_words(spark):
     draw = np.random.default_rng(4)
     stems = ["ra", "to", "mi", "ne", "lo", "ki"]
