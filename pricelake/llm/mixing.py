@@ -121,7 +121,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> Dat
     source of its own.  Sources without words have target 0 and their
     documents are taken 0 times.  An empty table gives an empty result.
     """
-    hashed = F.xxhash64("doc_id", F.lit("mix"))
+    hashed = F.xxhash64("doc_id", "text", F.lit("mix"))
     rows, _ = stage_parquet(
         docs.select("source", word_count(F.col("text")).alias("size"), hashed.alias("hash")), "mix"
     )

@@ -61,6 +61,14 @@ def test_mix_targets_and_totals(spark):
         assert abs(taken[source] - target) <= 7
 
 
+def test_mix_splits_sources_without_own_ids(spark):
+    docs = [(i, f"text {i}", "a") for i in range(400)] + [(None, f"text {i}", "b") for i in range(400)] + [(7, f"text {i}", "c") for i in range(400)]
+    mixed = mixing.mix(documents(spark, docs)).groupBy("source").agg(
+        F.sum(F.col("mix.size") * F.col("mix.times")).alias("taken"), F.first("mix.target").alias("target")
+    ).collect()
+    assert len(mixed) == 3 and all(abs(r["taken"] - r["target"]) <= 2 for r in mixed)
+
+
 def test_mix_odd_rows(spark):
     mixed = mixing.mix(odd_documents(spark))
     assert mixed.count() == 10 and mixed.columns[:-1] == odd_documents(spark).columns
