@@ -18,9 +18,8 @@ search compares sketches and confirms what it finds on the full sets:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,24 +37,12 @@ SHARED = SKETCH // 2
 SIMILAR = 80
 # Numbers of all sets in one block.
 BLOCK = 1 << 19
-# Words whose hashes a task remembers.
-REMEMBERED = 1 << 20
+# Characters of texts whose full sets a task holds at once.
+TOGETHER = 1 << 22
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], dtype="uint64")
 
 
-class _Hashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
-
-        number = xxh64_intdigest(word)
-        if len(self) < REMEMBERED:
-            self[word] = number
-        return number
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every bit over all others."""
     for factor in FACTORS[2:]:
@@ -63,19 +50,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def shingle_sets(texts: list[str], size: int = SHINGLE_WORDS, hashes: _Hashes | None = None) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str], size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The sorted numbers of every text's distinct shingles, ASCII letters lower-cased.
 
     A text of fewer words than ``size`` has one shingle, all its words; a text
     without words has none.
     """
-    hashes = _Hashes() if hashes is None else hashes
+    from xxhash import xxh64_intdigest
+
     for text in texts:
         words = text.encode().lower().split()
         if not words:
             yield np.empty(0, "uint64")
             continue
-        numbers = np.fromiter(map(hashes.__getitem__, words), "uint64", len(words))
+        numbers = np.fromiter(map(xxh64_intdigest, words), "uint64", len(words))
         n = max(1, len(words) - size + 1)
         shingles = np.full(n, min(size, len(words)), "uint64")
         for k in range(min(size, len(words))):
@@ -90,28 +78,28 @@ def sketched(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Number of shingles, digest of their set and its sketch."""
 
     @F.pandas_udf(SKETCHED)
-    def sketch(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _Hashes()
-        for texts in frames:
-            sets = shingle_sets(texts, size, hashes)
-            yield pd.DataFrame(
-                [(len(s), blake2b(s, digest_size=16).digest(), s[:SKETCH].view("int64")) for s in sets],
-                columns=["n", "digest", "sketch"])
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(
+            [(len(s), _digest(s), s[:SKETCH].view("int64")) for s in shingle_sets(texts, size)],
+            columns=["n", "digest", "sketch"])
 
     return sketch(whole_text(text))
 
 
-def _full_sets(text: Column, size: int) -> Column:
-    """Digest and all numbers of a text's shingle set."""
+def _digest(numbers: np.ndarray) -> bytes:
+    return blake2b(numbers, digest_size=16).digest()
+
+
+def _full_sets(texts: DataFrame, size: int) -> DataFrame:
+    """Digest and all numbers of the shingle sets of ``texts``' only column."""
 
-    @F.pandas_udf("digest binary, numbers binary")
-    def numbers(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _Hashes()
-        for texts in frames:
-            sets = [s.tobytes() for s in shingle_sets(texts, size, hashes)]
-            yield pd.DataFrame([(blake2b(s, digest_size=16).digest(), s) for s in sets], columns=["digest", "numbers"])
+    def numbers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = frame.iloc[:, 0]
+            for _, some in texts.groupby((texts.str.len().cumsum() // TOGETHER).to_numpy()):
+                yield pd.DataFrame([(_digest(s), s.tobytes()) for s in shingle_sets(some, size)], columns=["digest", "numbers"])
 
-    return numbers(whole_text(text))
+    return texts.mapInPandas(numbers, "digest binary, numbers binary")
 
 
 def block_links(sets: list[np.ndarray], first: int, similar: int = SIMILAR) -> list[tuple[int, int]]:
@@ -180,7 +168,7 @@ def _class_links(docs: DataFrame, classes: DataFrame, size: int, similar: int) -
     members = classes.join(groups.select("id").distinct(), "id", "left_semi").select("id", "n", "first_doc", "digest")
     chosen = sized_broadcast(members.select(F.col("first_doc").alias("chosen")).distinct())
     texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
-    sets = texts.select(_full_sets(F.col("text"), size).alias("s")).select("s.*").dropDuplicates(["digest"])
+    sets = _full_sets(texts.select(whole_text(F.col("text"))), size).dropDuplicates(["digest"])
     sets, _ = stage_parquet(members.join(sets, "digest").select("id", "n", "numbers"), "sets")
 
     sized = groups.join(sets.select("id", "n"), "id")
