@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("fuel_survey", "deliveries", "state_codes")
+TABLES = ("fuel_survey", "deliveries", "state_codes", "economic_indicators", "station_quotes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

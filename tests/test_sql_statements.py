@@ -12,10 +12,12 @@ import pytest
 from pricelake.operators import analytics_sql as A
 from pricelake.operators import conform_sql as C
 from pricelake.operators import quality_sql as Q
+from pricelake.operators import repair_sql as P
 from pricelake.operators import reports_sql as R
 from pricelake.operators import snapshots_sql as S
 from pricelake.operators import star_sql as T
 from pricelake.plans import lake_sql as L
+from pricelake.plans import repaired_jobs
 from pricelake.plans import table_jobs as jobs
 from tests.frames import assert_same_rows, duck
 
@@ -80,6 +82,11 @@ CASES = {
     "gas_price_report": (jobs.gas_price_report, L.GASOLINE_REPORTS_SQL),
     "gold_marts_publish": (jobs.gold_marts_publish, L.GOLD_PARTITION_COUNTS_SQL),
     "incremental_star_merge": (jobs.incremental_star_merge, L.MERGED_CURRENT_STATE_SQL),
+    "survey_repair": (repaired_jobs.survey_repair, P.REPAIRED_SURVEY_SQL),
+    "survey_from_quotes": (repaired_jobs.survey_from_quotes, P.QUOTED_LINES_SQL),
+    "price_pass_through": (repaired_jobs.price_pass_through, P.PASS_THROUGH_SQL),
+    "economic_correlation": (repaired_jobs.economic_correlation, P.ECONOMIC_CORRELATION_SQL),
+    "real_prices": (repaired_jobs.real_prices, P.REAL_PRICES_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
