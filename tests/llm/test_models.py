@@ -108,6 +108,12 @@ def test_language_model_counts_and_prefers_its_own_words(spark):
     assert found[5]["bits_per_byte"] < 0.5 * found[300]["bits_per_byte"] and found[301]["bits_per_byte"] is None
 
 
+def test_long_words_keep_their_own_probability(spark):
+    texts = [(i, "some words to learn from") for i in range(6)] + [(10, "q7" * 300), (11, "q7" * 3000)]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(documents(spark, texts), F.col("doc_id") >= 10).collect()}
+    assert scores[11] < 5 * scores[10] < 5 * -100 and np.isfinite(scores[11])
+
+
 def test_bit_probabilities_add_up_to_one():
     mixer = language_model.BitMixer(np.ones(language_model.CONTEXTS << language_model.TABLE_BITS), np.ones(language_model.CONTEXTS << language_model.TABLE_BITS))
     mixer.learn([b"tone", b"mine", b"rato"] * 50, np.zeros(150, dtype=int))
