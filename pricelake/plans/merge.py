@@ -188,6 +188,7 @@ def snapshot_backfill(spark: SparkSession, landing: str, lake_root: str, deliver
     delivery and step (``<id>.landed.<lines>``, ``<id>.merged.<lines>``,
     ``<id>.ignored.0``), written right after the step, so a rerun after a stop
     resumes at the first unfinished delivery and never merges one twice.
+    A valid delivery without lines is reported as ignored but stays pending.
     ``merge_every`` merges that many landed deliveries at once; the result
     does not depend on it.  Returns (delivery_id, snapshot, status, lines)
     for every delivery.
@@ -249,7 +250,7 @@ def snapshot_backfill(spark: SparkSession, landing: str, lake_root: str, deliver
                 counted.update(got)
             n = counted[r.delivery_id]
             if n == 0:
-                record(r.delivery_id, "ignored", 0)
+                # Its file may still arrive, so the next run looks again.
                 continue
             record(r.delivery_id, "landed", n)
         pending.append((r.delivery_id, r.snapshot, n))

@@ -188,6 +188,19 @@ def test_backfill_merges_a_second_file_for_a_landed_date(spark):
         assert {tuple(r) for r in done.collect()} == {(100, "20190101", "merged", 3), (200, "20190101", "merged", 2)}
 
 
+def test_backfill_merges_a_file_that_arrives_after_its_date(spark):
+    landing, lake_root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="lake-")
+    _landing(landing, range(1))
+    late = spark.createDataFrame(
+        [(200, "s", "weekly-fuel-survey", "20190101", "part-00001-y.csv", dt.datetime(2019, 1, 1, 5), None)], SCHEMA_D)
+    both = _deliveries(spark).where("delivery_id = 100").union(late)
+    waiting = merge.snapshot_backfill(spark, landing, lake_root, both, "s", "weekly-fuel-survey")
+    assert {(r.delivery_id, r.status) for r in waiting.collect()} == {(100, "merged"), (200, "ignored")}
+    write_file(f"{landing}/20190101/part-00001-y.csv", complete(MINI[5:7], delivery_id=200, landed=dt.datetime(2019, 1, 1)))
+    done = merge.snapshot_backfill(spark, landing, lake_root, both, "s", "weekly-fuel-survey")
+    assert {(r.delivery_id, r.status, r.lines) for r in done.collect()} == {(100, "merged", 3), (200, "merged", 2)}
+
+
 def test_a_swap_that_fails_halfway_is_finished_by_the_next_call(spark, monkeypatch):
     table = f"{tempfile.mkdtemp(prefix='swap-')}/t"
 
