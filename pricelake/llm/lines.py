@@ -12,22 +12,24 @@ the line comes back.
 from __future__ import annotations
 
 import string
-from functools import reduce
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.corpus import read_documents, whole_text
-from pricelake.sources.workspace import stage_parquet
+from pricelake.sources.workspace import sized_broadcast, stage_parquet
 
 MIN_CHARS = 10
 BLANKS = " \t\n\x0b\x0c\r"
 
-SHARD_KEYS = 500_000
-# Filters sent to the executors at a time; each shard takes about 2 MB.
-SHARDS_AT_ONCE = 64
+# Keys per filter, which then takes up to 256 KB.
+SHARD_KEYS = 1 << 16
+# References looked up together in one copy of their shard's filter, about 5 MB.
+LOOKED_UP = 1 << 17
 
 SLOTS = 4
 MAX_KICKS = 500
@@ -39,9 +41,21 @@ def line_key(line: Column) -> Column:
 
 
 def _key_digest(line: Column, min_chars: int) -> Column:
-    """128 bits that stand for a line's key; NULL for keys too short to count."""
+    """Hex form of 128 bits that stand for a line's key; NULL for keys too short to count."""
     key = line_key(line)
-    return F.when(F.char_length(key) >= min_chars, F.unhex(F.md5(key)))
+    return F.when(F.char_length(key) >= min_chars, F.md5(key))
+
+
+def without_lines(text: str, dropped: set[bytes], min_chars: int) -> tuple[str, int]:
+    """A text without the lines whose keys' digests are given, and how many those are."""
+    lines = text.split("\n")
+    kept = []
+    for line in lines:
+        key = line.strip(BLANKS)
+        # On bytes, lower() knows ASCII letters only.
+        if len(key) < min_chars or md5(key.encode().lower()).digest() not in dropped:
+            kept.append(line)
+    return "\n".join(kept), len(lines) - len(kept)
 
 
 def _lines(text: Column) -> Column:
@@ -125,8 +139,10 @@ class CuckooFilter:
 
 def line_references(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The exact record ``digest, doc_id``: which document holds which line key."""
+    # Distinct strings are found by hashing; binary values would be compared in pairs.
     digests = F.array_distinct(F.transform(_lines(F.col("text")), lambda x: _key_digest(x, min_chars)))
-    return docs.select("doc_id", F.explode(digests).alias("digest")).where("digest IS NOT NULL").select("digest", "doc_id")
+    held = docs.select("doc_id", F.explode(digests).alias("digest")).where("digest IS NOT NULL")
+    return held.select(F.unhex("digest").alias("digest"), "doc_id")
 
 
 def without_documents(references: DataFrame, deleted: DataFrame) -> DataFrame:
@@ -207,34 +223,31 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame) -> D
 def _maybe_shared(references: DataFrame, filters: DataFrame) -> DataFrame:
     """References whose key is in its shard's filter.
 
-    The filters are sent out a bounded number of shards at a time, and each
-    round looks only at the references of its own shards.
+    References and filters meet by shard.  A shard with many references, as
+    one with a very common line, is looked up in several parts, each with its
+    own copy of the filter.
     """
     layout = filters.select("shards").first()
     if layout is None:
         return references.limit(0)
-    shards = layout["shards"]
-    sc = references.sparkSession.sparkContext
-    rows = references.withColumn("h", _hash(F.col("digest")))
-
-    def round_of(start: int) -> DataFrame:
-        mine = filters.where(F.col("shard").between(start, start + SHARDS_AT_ONCE - 1))
-        sent = sc.broadcast({r["shard"]: bytes(r["filter"]) for r in mine.collect()})
+    h = _hash(F.col("digest"))
+    rows = references.select("*", h.alias("h"), F.pmod(h, F.lit(layout["shards"])).cast("int").alias("shard"))
+    parts = sized_broadcast(rows.groupBy("shard").agg(F.ceil(F.count("*") / LOOKED_UP).cast("int").alias("parts")))
+    dealt = rows.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("h", "doc_id"), "parts").cast("int"))
+    copies = filters.join(parts, "shard").select("shard", "filter", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
 
-        @F.pandas_udf("boolean")
-        def hit(h: pd.Series) -> pd.Series:
-            hashes = h.to_numpy()
-            shard, result = hashes % shards, np.zeros(len(hashes), dtype=bool)
-            for s in np.unique(shard):
-                if s in sent.value:
-                    of = shard == s
-                    result[of] = CuckooFilter.from_bytes(sent.value[s]).contains(hashes[of])
-            return pd.Series(result)
+    columns = references.columns
 
-        shard = F.pmod("h", F.lit(shards))
-        return rows.where(shard.between(start, start + SHARDS_AT_ONCE - 1)).where(hit("h"))
+    def look_up(rows: pa.Table, held: pa.Table) -> pa.Table:
+        found = np.zeros(len(rows), dtype=bool)
+        if len(held) and len(rows):
+            found = CuckooFilter.from_bytes(held["filter"][0].as_py()).contains(rows["h"].to_numpy())
+        return rows.filter(pa.array(found)).select(columns)
 
-    return reduce(DataFrame.union, map(round_of, range(0, shards, SHARDS_AT_ONCE))).drop("h")
+    return (
+        dealt.drop("parts").groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
+        .applyInArrow(look_up, references.schema)
+    )
 
 
 def lines_to_drop(references: DataFrame, shared: DataFrame, filters: DataFrame) -> DataFrame:
@@ -255,21 +268,27 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     struct ``lines`` of ``total, dropped``.  A NULL or empty text is one empty
     line.  Keys shorter than ``min_chars`` code points are never dropped, nor
     are lines repeated only within one document.  Rows with a NULL id keep no
-    line that a numbered document holds.  An empty table gives an empty result.
+    line that a numbered document holds.  A column ``lines`` of ``docs`` is
+    replaced.  An empty table gives an empty result.
     """
     references, _ = stage_parquet(line_references(docs, min_chars), "line-references")
     shared, _ = stage_parquet(shared_lines(references), "shared-lines")
     filters, _ = stage_parquet(build_filters(shared), "line-filters")
     drops = lines_to_drop(references, shared, filters).withColumnRenamed("doc_id", "drop_id")
     rows = docs.select(F.struct("*").alias("row")).join(drops, F.col("row.doc_id").eqNullSafe(F.col("drop_id")), "left")
-    lines = _lines(F.col("row.text"))
-    kept = F.when(F.col("dropped").isNull(), lines).otherwise(F.filter(
-        lines, lambda x: ~F.coalesce(F.array_contains("dropped", _key_digest(x, min_chars)), F.lit(False))
-    ))
-    others = [F.col("row")[c].alias(c) for c in docs.columns if c != "text"]
-    return rows.select("row", kept.alias("kept"), F.size(lines).cast("long").alias("total")).select(
-        *others, F.array_join("kept", "\n").alias("text"),
-        F.struct("total", (F.col("total") - F.size("kept")).alias("dropped")).alias("lines"),
+
+    @F.pandas_udf("text string, dropped long")
+    def strip(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+        made = [(None, 0) if d is None else without_lines(t, set(d), min_chars) for t, d in zip(texts, dropped)]
+        return pd.DataFrame(made, columns=["text", "dropped"])
+
+    text = whole_text(F.col("row.text"))
+    # Texts that keep all their lines stay where they are.
+    stripped = rows.select("row", strip(F.when(F.col("dropped").isNotNull(), text), "dropped").alias("kept"))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "lines")]
+    return stripped.select(
+        *others, F.coalesce("kept.text", text).alias("text"),
+        F.struct(F.size(_lines(F.col("row.text"))).cast("long").alias("total"), F.col("kept.dropped").alias("dropped")).alias("lines"),
     )
 
 

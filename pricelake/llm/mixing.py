@@ -119,8 +119,10 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> Dat
     the document's word count, 0 for a NULL text.  ``doc_id`` and the text
     decide the hash, so repeated rows are taken alike.  A NULL source is a
     source of its own.  Sources without words have target 0 and their
-    documents are taken 0 times.  An empty table gives an empty result.
+    documents are taken 0 times.  A column ``mix`` of ``docs`` is replaced.
+    An empty table gives an empty result.
     """
+    docs = docs.drop("mix")
     hashed = F.xxhash64("doc_id", "text", F.lit("mix"))
     rows, _ = stage_parquet(
         docs.select("source", word_count(F.col("text")).alias("size"), hashed.alias("hash")), "mix"

@@ -92,8 +92,10 @@ def number_in_shard(rows: DataFrame, shard: str, order: list[str], slot: str = "
 
     Each shard is cut into ``SLOT_GROUPS`` hash groups, which are numbered
     side by side and then shifted by the count of the groups before them, so
-    no shard is ever sorted in one task.
+    no shard is ever sorted in one task.  A column of ``rows`` with the name
+    of ``slot`` is replaced.
     """
+    rows = rows.drop(slot)
     group = F.pmod(F.xxhash64(*order), F.lit(SLOT_GROUPS)).cast("int")
     inner = rows.select(F.struct("*").alias("row"), F.col(shard).alias("s"), group.alias("g"))
     counts = inner.groupBy("s", "g").agg(F.count("*").alias("n"))

@@ -165,7 +165,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Every row's fingerprint and component: ``doc_id, bits, component, component_id``.
+    """Every row's fingerprint and component: ``doc_id, text_hash, bits, component, component_id``.
 
     ``component`` is one of the component's fingerprints; ``component_id`` is
     its smallest ``doc_id``; NULL ids never name one
@@ -173,7 +173,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     are linked like any other.  Repeated rows stay repeated; an empty table
     gives an empty result.
     """
-    marked, _ = stage_parquet(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("bits")), "simhash")
+    marked, _ = stage_parquet(
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("bits")),
+        "simhash",
+    )
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc"))
     found = connected(fingerprint_links(distinct, max_bits))
     grouped = distinct.join(found.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
@@ -181,7 +184,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     )
     names = grouped.groupBy("group").agg(F.min("first_doc").alias("component_id"))
     named = grouped.join(names, "group").select("bits", F.col("group").alias("component"), "component_id")
-    return marked.join(named, "bits").select("doc_id", "bits", "component", "component_id")
+    return marked.join(named, "bits").select("doc_id", "text_hash", "bits", "component", "component_id")
 
 
 def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -192,13 +195,13 @@ def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     kept = found.where("doc_id <=> component_id").groupBy("component").agg(
-        F.min("component_id").alias("kept_id"), F.min("bits").alias("kept_bits")
+        F.min("component_id").alias("kept_id"), F.min("text_hash").alias("kept_hash")
     )
-    rows = docs.select(F.struct("*").alias("row"), fingerprint(F.col("text"), shingle_words).alias("bits"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("bits") == F.col("kept_bits"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
     return (
         rows.join(kept, same, "left_semi").withColumn("id", F.col("row.doc_id"))
-        .dropDuplicates(["id", "bits"]).select("row.*")
+        .dropDuplicates(["id", "text_hash"]).select("row.*")
     )
 
 

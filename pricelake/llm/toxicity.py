@@ -190,11 +190,11 @@ CATEGORIES = ("quality", "toxic")
 def score_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
     """All columns of ``docs`` and the struct ``toxicity`` of probabilities and decisions.
 
-    NULL texts count as empty.  Repeated rows are scored alike; an empty table
+    A column ``toxicity`` of ``docs`` is replaced.  NULL texts count as empty.  Repeated rows are scored alike; an empty table
     gives an empty result.
     """
     chain = fit_chain(docs, labels, categories)
-    return docs.select("*", category_probabilities(F.col("text"), chain).alias("toxicity"))
+    return docs.drop("toxicity").select("*", category_probabilities(F.col("text"), chain).alias("toxicity"))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:

@@ -105,6 +105,21 @@ def test_shared_lines_stay_in_the_first_document(spark):
     assert lines.dedup_lines(documents(spark, [])).count() == 0
 
 
+def test_texts_of_many_lines_take_time_in_proportion(spark):
+    text = "\n".join(f"one of many numbered lines: {i}" for i in range(300_000))
+    docs = documents(spark, [(1, text), (2, text + "\nand one of its own"), (3, "one of many numbered lines: 7\nanother")])
+    found = lines.dedup_lines(docs.withColumn("lines", F.lit("replaced")))
+    assert rows(found, "doc_id", "lines.total", "lines.dropped") == [(1, 300_000, 0), (2, 300_001, 300_000), (3, 2, 1)]
+    assert rows(found.where("doc_id > 1"), "text") == [("and one of its own",), ("another",)]
+
+
+def test_common_lines_are_looked_up_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_KEYS", 5)
+    monkeypatch.setattr(lines, "LOOKED_UP", 7)
+    docs = [(i, f"A line in all documents\nheld by about ten: {i % 9}\nall alone: {i}") for i in range(90)]
+    assert dict(rows(lines.dedup_lines(documents(spark, docs)), "doc_id", "text")) == kept_lines(docs)
+
+
 def test_deleting_documents_brings_lines_back(spark):
     docs = documents(spark, [(1, PASSAGE), (2, PASSAGE), (3, "another shared line\nx"), (4, "another shared line"), (5, PASSAGE)])
     references = lines.line_references(docs)
