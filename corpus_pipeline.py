@@ -3,7 +3,8 @@
 Each stage is a function of the session, the documents its predecessor kept
 and the folder of tables.  ``run`` applies them in order and writes what each
 one returns to the shared work folder, so a lost executor costs at most the
-stage in progress.
+stage in progress.  Further columns of the documents pass through, whatever
+their names; only ``shard`` and ``slot`` are replaced by the last stage.
 """
 
 from __future__ import annotations
@@ -19,10 +20,15 @@ from pricelake.sources.workspace import stage_parquet
 SHARDS = 16
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that stages look at beside the whole ``row``, away from other columns' names."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps documents whose toxicity stays within the threshold."""
-    scored = toxicity.score_toxicity(docs, read_table(spark, tables, "labels"))
-    return scored.where(~F.col("toxicity.is_toxic")).select(*docs.columns)
+    scored = toxicity.score_toxicity(_packed(docs), read_table(spark, tables, "labels"))
+    return scored.where(~F.col("toxicity.is_toxic")).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,7 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeats or leaves out documents until sources have their target shares."""
     times = F.explode(F.array_repeat(F.lit(1), F.col("mix.times").cast("int")))
-    return mixing.mix(docs).select(*docs.columns, times.alias("copy")).select(*docs.columns)
+    return mixing.mix(_packed(docs)).select("row", times.alias("copy")).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
