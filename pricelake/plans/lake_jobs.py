@@ -29,8 +29,10 @@ def star_build(spark: SparkSession, lake_root: str, source: str = SOURCE, datase
     Parquet, and both the four dimensions (one grouping-sets aggregation,
     checkpointed) and the fact read that columnar copy.  The dimensions are
     committed before the fact.  Returns the run report (input, each table,
-    dropped) and raises if the fact written does not hold every usable line.
+    dropped) and raises if the fact written does not hold every usable line,
+    or if merges keep the star in that folder up to date.
     """
+    silver.require_replaceable(spark, lake.silver_path(lake_root, source, dataset))
     if inputs is None:
         root = bronze_root or lake.bronze_path(lake_root, source, dataset)
         _, inputs = lake.latest_snapshot(spark, root)

@@ -1,8 +1,8 @@
 """Incremental upkeep of the silver star: merges, backfills and partition rewrites.
 
-The current survey state is a table with one row per natural key
-(week_start, municipality_id, product, unit), partitioned by year of
-week_start.  A merge rewrites only the year partitions its new lines touch:
+The merged star's fact is a table with one row per natural key
+(week_start, municipality_id, product, unit), partitioned by month of
+week_start.  A merge rewrites only the month partitions its new lines touch:
 the new contents are staged in the shared work folder and then swapped in
 with dynamic partition overwrite.  "Newest delivery wins" is a maximum, so
 merging the same lines twice, or merging after a partial failure, gives the
@@ -28,19 +28,19 @@ from pricelake.operators.snapshots import (
     is_dated_snapshot,
     latest_by_key,
 )
-from pricelake.sources import lake
+from pricelake.sources import lake, silver
+from pricelake.sources.silver import MERGE_LOG
 from pricelake.sources.workspace import cut_lineage, remove_staged, sized_broadcast
 
-CURRENT_TABLE = "current_prices"
-MERGE_LOG = "merged_deliveries"
+FACT_TABLE = "fact_prices"
 BACKFILL_LOG = "backfill_progress"
 # Suffix of the folder beside a table that holds its unfinished rewrites.
 SWAPS = "_swaps"
 
 STATE_COLUMNS = [
     "week_start", "municipality_id", "product", "unit", "region", "state",
-    "state_id", "product_id", "period_id", "stations", "price_avg",
-    "price_min", "price_max", "delivery_id", "delivered_at", "year",
+    "state_id", "product_id", "period_id", "stations", *star.PRICE_MEASURES,
+    "delivery_id", "delivered_at", "month",
 ]
 MERGED_COLUMNS = [
     "week_start", "municipality_id", "product", "unit", "state_id",
@@ -65,6 +65,8 @@ def _swap(spark: SparkSession, table: str, swap: str, partition_by: str) -> None
     """Put staged rows in place of the partitions they belong to."""
     (spark.read.parquet(f"{swap}/rows").hint("rebalance", partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table))
+    # Overwriting single partitions leaves no marker of its own.
+    lake.touch(spark, f"{table}/{lake.SUCCESS_MARKER}")
     lake.touch(spark, f"{table}{SWAPS}/{swap.rsplit('/', 1)[1]}.done")
 
 
@@ -82,7 +84,7 @@ def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFr
     """Replace the partitions of ``table`` that ``updates`` touches with
     ``combine(old rows of those partitions, updates)``.
 
-    The touched partition values are few (years), so they are collected.
+    The touched partition values are few (years or months), so they are collected.
     The combined rows are staged next to the table first, because a table
     cannot be overwritten while it is being read.  The staged copy is removed
     only after the swap: should a swap stop halfway, the next call repeats it
@@ -105,10 +107,24 @@ def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFr
     remove_staged(spark, f"{swap}/rows")
 
 
+def state_rows(survey: DataFrame) -> DataFrame:
+    """Conformed rows with their delivery's time as rows of the merged fact."""
+    return survey.select(
+        *NATURAL_KEY, "region", "state",
+        star.state_id().alias("state_id"), star.product_id().alias("product_id"),
+        star.period_id().alias("period_id"), "stations", *star.PRICE_MEASURES,
+        "delivery_id", "delivered_at", F.trunc("week_start", "month").alias("month"),
+    )
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The newest line of each natural key."""
+    return latest_by_key(rows, [c for c in STATE_COLUMNS if c not in NATURAL_KEY]).select(*STATE_COLUMNS)
+
+
 def keep_newest(old: DataFrame, new: DataFrame) -> DataFrame:
     """Union of current rows and new rows reduced to the newest line per key."""
-    values = [c for c in STATE_COLUMNS if c not in NATURAL_KEY]
-    return latest_by_key(old.unionByName(new), values).select(*STATE_COLUMNS)
+    return newest_rows(old.unionByName(new))
 
 
 def append_new_members(spark: SparkSession, silver_dir: str, survey: DataFrame) -> None:
@@ -142,27 +158,26 @@ def incremental_star_merge(spark: SparkSession, lines: DataFrame, deliveries: Da
     state, product, unit and week_start present) upsert the current state on
     the natural key, newest delivery first, then the largest price; new
     dimension members are appended; the merged deliveries are logged last.
+    ``star_load`` reads the result like any other star.  Raises if the folder
+    holds a star built as a whole, whose fact has no natural keys to merge on.
     Returns the current state with the star's surrogate keys.
     """
+    fact = f"{silver_dir}/{FACT_TABLE}"
+    if not silver.is_merged(spark, silver_dir) and _exists(spark, fact) and not lake.folder_names(spark, fact):
+        raise ValueError(f"{silver_dir} holds a star built as a whole; merge into a folder of its own")
     done = sized_broadcast(merged_deliveries(spark, silver_dir))
     pending = lines.join(done, lines["delivery_id"].cast("bigint") == done["delivery_id"], "left_anti")
     survey = survey_conform(pending)
     append_new_members(spark, silver_dir, survey)
     rows = survey.where(star.usable(survey)).join(delivery_times(deliveries), "delivery_id", "left")
-    batch = latest_by_key(rows.select(
-        *NATURAL_KEY, "region", "state",
-        star.state_id().alias("state_id"), star.product_id().alias("product_id"),
-        star.period_id().alias("period_id"), "stations", "price_avg", "price_min", "price_max",
-        "delivery_id", "delivered_at", "year",
-    ), [c for c in STATE_COLUMNS if c not in NATURAL_KEY]).select(*STATE_COLUMNS)
-    rewrite_partitions(f"{silver_dir}/{CURRENT_TABLE}", batch, keep_newest)
+    rewrite_partitions(fact, newest_rows(state_rows(rows)), keep_newest, "month")
     survey.select("delivery_id").distinct().write.mode("append").parquet(f"{silver_dir}/{MERGE_LOG}")
     return current_state(spark, silver_dir)
 
 
 def current_state(spark: SparkSession, silver_dir: str) -> DataFrame:
     """The merged current state: one row per natural key with surrogate keys."""
-    path = f"{silver_dir}/{CURRENT_TABLE}"
+    path = f"{silver_dir}/{FACT_TABLE}"
     if not lake.path_exists(spark, path):
         return spark.createDataFrame([], ", ".join([
             "week_start date", "municipality_id bigint", "product string", "unit string",

@@ -5,22 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.star import STAR_TABLES, Star
+from pricelake.operators.star import PRICE_MEASURES, STAR_TABLES, Star
 from pricelake.sources.lake import SUCCESS_MARKER, _hadoop_path, path_exists
 
 
+# Lists the deliveries merged into the star beside it.
+MERGE_LOG = "merged_deliveries"
+
+
 def table_path(silver: str, table: str) -> str:
     return f"{silver.rstrip('/')}/{table}"
 
 
+def is_merged(spark: SparkSession, silver: str) -> bool:
+    """Whether merges keep the star in this folder up to date."""
+    return path_exists(spark, table_path(silver, MERGE_LOG))
+
+
+def require_replaceable(spark: SparkSession, silver: str) -> None:
+    """Raises if replacing the star would lose lines that its log lists as merged."""
+    if is_merged(spark, silver):
+        raise ValueError(f"{silver} holds a star kept up to date by merges; build into a folder of its own")
+
+
 def star_write(star: Star, silver: str) -> dict[str, int]:
     """Replace the five silver tables, dimensions first; rows read back per table.
 
     Each table is committed by its own job (with a success marker) before the
     next starts, so a fact is never visible without its dimensions.  The
     counts come from the written files, not from recomputing the inputs.
+    A star kept up to date by merges is never replaced: that raises.
     """
     spark = star.fact_prices.sparkSession
+    require_replaceable(spark, silver)
     written = {}
     for name, df in star.tables().items():
         path = table_path(silver, name)
@@ -35,12 +52,21 @@ def written_report(spark: SparkSession, written: dict[str, int]) -> DataFrame:
 
 def star_tables(spark: SparkSession, silver: str, tables: list[str] | None = None,
                 register: bool = False) -> dict[str, DataFrame]:
-    """Load silver tables by name, optionally registered as temporary SQL views."""
+    """Load silver tables by name, optionally registered as temporary SQL views.
+
+    A merged fact also stores names and natural keys; these are left out, and
+    its rows get their ``fact_id`` as they are read.
+    """
     tables = STAR_TABLES if tables is None else tables
     unknown = [t for t in tables if t not in STAR_TABLES]
     if unknown:
         raise ValueError(f"unknown silver tables: {unknown}")
     loaded = {t: spark.read.parquet(table_path(silver, t)) for t in tables}
+    fact = loaded.get("fact_prices")
+    if fact is not None and "fact_id" not in fact.columns:
+        loaded["fact_prices"] = fact.select(
+            F.monotonically_increasing_id().alias("fact_id"), "period_id", "state_id", "product_id", "stations", *PRICE_MEASURES
+        )
     if register:
         for name, df in loaded.items():
             df.createOrReplaceTempView(name)
@@ -73,10 +99,12 @@ def table_audit(spark: SparkSession, silver: str, tables: list[str] | None = Non
             rows.append((name, False, 0, 0, 0, False))
             continue
         fs, p = _hadoop_path(spark, path)
-        statuses = [s for s in fs.listStatus(p) if s.isFile()]
-        names = [s.getPath().getName() for s in statuses]
-        data = [s for s in statuses if not s.getPath().getName().startswith(("_", "."))]
-        committed = SUCCESS_MARKER in names
+        found, data = fs.listFiles(p, True), []
+        while found.hasNext():
+            status = found.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                data.append(status)
+        committed = path_exists(spark, f"{path}/{SUCCESS_MARKER}")
         files = len(data)
         size = sum(int(s.getLen()) for s in data)
         records = spark.read.parquet(path).count() if files else 0

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pricelake.operators import star
 from pricelake.operators.conform import CONFORMED_COLUMNS, mark_bad_rows, quarantined_rows, survey_conform
 from pricelake.operators.snapshots import NATURAL_KEY, delivery_times
-from pricelake.plans.merge import STATE_COLUMNS, keep_newest, rewrite_partitions
+from pricelake.plans.merge import keep_newest, newest_rows, rewrite_partitions, state_rows
 from pricelake.sources.tables import SURVEY_COLUMNS
 from pricelake.sources.tsv import TSV_OPTIONS
-from pricelake.operators.snapshots import latest_by_key
 
 # Delivered data files: tab-separated exports and Spark-style CSV parts.
 DATA_FILE_GLOB = "{*.tsv,part-*.csv}"
@@ -79,7 +78,7 @@ def stream_latest_prices(spark: SparkSession, root: str, deliveries: DataFrame,
     """Upsert the current state per natural key as deliveries arrive.
 
     Each micro-batch is reduced to its newest line per key and merged into
-    the year-partitioned keyed table by ``keep_newest``; a replayed batch
+    the month-partitioned keyed table by ``keep_newest``; a replayed batch
     or an older delivery arriving late never overwrites a newer line.
     """
     times = delivery_times(deliveries)
@@ -87,18 +86,11 @@ def stream_latest_prices(spark: SparkSession, root: str, deliveries: DataFrame,
     keyed = survey.where(
         F.col("week_start").isNotNull() & F.col("product").isNotNull() & F.col("unit").isNotNull()
     ).join(times, "delivery_id", "left")
-    rows = keyed.select(
-        *NATURAL_KEY, "region", "state",
-        star.state_id().alias("state_id"), star.product_id().alias("product_id"),
-        star.period_id().alias("period_id"), "stations", "price_avg", "price_min", "price_max",
-        "delivery_id", "delivered_at", "year",
-    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_by_key(batch, [c for c in STATE_COLUMNS if c not in NATURAL_KEY]).select(*STATE_COLUMNS)
-        rewrite_partitions(table_dir, newest, keep_newest)
+        rewrite_partitions(table_dir, newest_rows(batch), keep_newest, "month")
 
-    _run(rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
+    _run(state_rows(keyed).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
     return spark.read.parquet(table_dir).select(
         *NATURAL_KEY, "price_avg", "delivery_id")
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.operators import conform, snapshots, star
-from pricelake.plans import merge
+from pricelake.plans import lake_jobs, merge
+from pricelake.sources import lake, silver
 from pricelake.sources.tables import read_deliveries, read_survey
 from pricelake.streaming import survey_stream as streams
 from tests.landing import write_file
@@ -44,6 +45,35 @@ def test_merge_does_not_depend_on_batching(spark, tables):
         == {(r[0], r[1], r[2], r[3], r[8], r[11]) for r in results[0]}
 
 
+def _files(table):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(table) for f in files if f.endswith(".parquet")}
+
+
+def test_merged_star_reads_like_any_other_and_is_never_replaced(spark):
+    # Made-up prices: delivery 2 adds a week of another month.
+    first = complete(MINI[:2], delivery_id=1)
+    second = complete([("2020-06-07", "2020-06-13", *MINI[0][2:])], delivery_id=2)
+    times = [(i, "s", "d", f"2020070{i}", "x.tsv", dt.datetime(2020, 7, i), 1) for i in (1, 2)]
+    deliveries = spark.createDataFrame(times, SCHEMA_D)
+    lake_root = tempfile.mkdtemp(prefix="lake-")
+    folder = lake.silver_path(lake_root, "s", "d")
+    merge.incremental_star_merge(spark, raw_frame(spark, first), deliveries, folder)
+    before = _files(f"{folder}/fact_prices")
+    merge.incremental_star_merge(spark, raw_frame(spark, second), deliveries, folder)
+    assert before < _files(f"{folder}/fact_prices")
+
+    lines = conform.survey_conform(raw_frame(spark, first + second))
+    stored = silver.star_load(spark, folder)
+    assert sorted(map(str, star.price_view(stored).collect())) == sorted(map(str, star.analysis_rows(lines).collect()))
+    assert all(r.passed for r in silver.table_audit(spark, folder).collect())
+    with pytest.raises(ValueError, match="merges"):
+        lake_jobs.star_build(spark, lake_root, "s", "d", inputs=["unread"])
+    built = tempfile.mkdtemp(prefix="silver-")
+    silver.star_write(star.build_star(lines)[0], built)
+    with pytest.raises(ValueError, match="as a whole"):
+        merge.incremental_star_merge(spark, raw_frame(spark, second), deliveries, built)
+
+
 def test_rerunning_a_merged_delivery_changes_nothing(spark, tables):
     survey = read_survey(spark, tables)
     deliveries = read_deliveries(spark, tables)
