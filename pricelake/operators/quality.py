@@ -121,19 +121,45 @@ def approx_cardinality_profile(df: DataFrame, cols: list[str] | None = None) ->
 FOREIGN_KEYS = {"state_id": "dim_state", "product_id": "dim_product", "period_id": "dim_period"}
 
 
+def _fact_keys(star: Star, rules: list[str]) -> DataFrame:
+    """Per foreign key: its orphans, and the fact's rows matching each of ``rules``.
+
+    The fact is scanned once.  Its distinct keys are aggregated before the
+    shuffle, so only those meet the dimensions.
+    """
+    g = star.fact_prices.groupingSets([[fk] for fk in FOREIGN_KEYS], *FOREIGN_KEYS).agg(
+        *[F.grouping(fk).alias(f"without_{fk}") for fk in FOREIGN_KEYS],
+        *[F.count(F.lit(1)) if r == ROW_COUNT else F.count_if(F.expr(r)) for r in rules],
+    ).toDF(*FOREIGN_KEYS, *[f"without_{fk}" for fk in FOREIGN_KEYS], *[f"r{i}" for i in range(len(rules))])
+    name = F.coalesce(*[F.when(F.col(f"without_{fk}") == 0, F.lit(fk)) for fk in FOREIGN_KEYS])
+    keys = g.select(name.alias("foreign_key"), F.coalesce(*FOREIGN_KEYS).alias("key"),
+                    *[f"r{i}" for i in range(len(rules))])
+    members = None
+    for fk, dim in FOREIGN_KEYS.items():
+        mine = getattr(star, dim).select(F.lit(fk).alias("foreign_key"), F.col(fk).alias("key")).distinct()
+        members = mine if members is None else members.unionByName(mine)
+    return (
+        keys.join(members.withColumn("known", F.lit(True)), ["foreign_key", "key"], "left")
+        .groupBy("foreign_key")
+        .agg(F.count_if(F.col("known").isNull()).alias("orphan_keys"),
+             *[F.sum(f"r{i}").alias(f"r{i}") for i in range(len(rules))])
+    )
+
+
+def _every_foreign_key(star: Star, counted: DataFrame) -> DataFrame:
+    """``counted`` with a row for each foreign key, also where the fact is empty."""
+    names = star.fact_prices.sparkSession.createDataFrame([(fk,) for fk in FOREIGN_KEYS], "foreign_key string")
+    return names.join(counted, "foreign_key", "left").na.fill(0)
+
+
 def referential_integrity(star: Star) -> DataFrame:
     """Distinct fact keys missing from their dimension (a NULL key is an orphan)."""
-    parts = []
-    for fk, dim in FOREIGN_KEYS.items():
-        keys = star.fact_prices.select(fk).distinct()
-        members = getattr(star, dim).select(F.col(fk))
-        orphans = keys.join(members, fk, "left_anti")
-        parts.append(orphans.groupBy().agg(F.count(F.lit(1)).alias("orphan_keys"))
-                     .select(F.lit(fk).alias("foreign_key"), "orphan_keys"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("orphan_keys") == 0)
+    found = _every_foreign_key(star, _fact_keys(star, []))
+    return found.withColumn("passed", F.col("orphan_keys") == 0)
+
+
+# The rule that compares a table's number of rows.
+ROW_COUNT = "row count"
 
 
 def star_rules(regions: int = 5, states: int = 27) -> list[tuple[str, str, int]]:
@@ -160,7 +186,7 @@ def rule_checks(tables: dict[str, DataFrame], rules: list[tuple[str, str, int]]
     for table in dict.fromkeys(t for t, _, _ in rules):
         mine = [(r, e) for t, r, e in rules if t == table]
         aggs = [
-            (F.count(F.lit(1)) if r == "row count" else F.count_if(F.expr(r))).alias(f"r{i}")
+            (F.count(F.lit(1)) if r == ROW_COUNT else F.count_if(F.expr(r))).alias(f"r{i}")
             for i, (r, _) in enumerate(mine)
         ]
         counts = tables[table].groupBy().agg(*aggs)
@@ -245,17 +271,27 @@ def data_quality_suite(star: Star, rules: list[tuple[str, str, int]] | None = No
     of inconsistent keys of each kind (read from the dimensions).  Never
     raises on a failure.
     """
-    ri = referential_integrity(star).select(
-        F.concat(F.lit("orphans:"), "foreign_key").alias("check"),
-        F.lit(0).cast("bigint").alias("expected"), F.col("orphan_keys").alias("actual"))
-    rc = rule_checks(star.tables(), rules).select(
-        F.concat_ws(":", "table_name", "rule").alias("check"), "expected", "actual")
+    rules = star_rules() if rules is None else rules
+    own = [(r, e) for t, r, e in rules if t == "fact_prices"]
+    # The fact's rules are counted while its keys are: every line has one key of each kind.
+    checks = [F.struct(F.concat(F.lit("orphans:"), "foreign_key").alias("check"),
+                       F.lit(0).cast("bigint").alias("expected"), F.col("orphan_keys").alias("actual"))]
+    checks += [F.when(F.col("foreign_key") == next(iter(FOREIGN_KEYS)), F.struct(
+        F.lit(f"fact_prices:{r}").alias("check"), F.lit(e).cast("bigint").alias("expected"),
+        F.col(f"r{i}").alias("actual"))) for i, (r, e) in enumerate(own)]
+    fact = _every_foreign_key(star, _fact_keys(star, [r for r, _ in own])).select(
+        F.inline(F.array_compact(F.array(*checks))))
+    dimensions = [rule for rule in rules if rule[0] != "fact_prices"]
     found = _inconsistent(star_key_pairs(star)).groupBy("key_kind").agg(F.count(F.lit(1)).alias("n"))
     kinds = star.fact_prices.sparkSession.createDataFrame([(k,) for k in KEY_KINDS], "key_kind string")
     kc = kinds.join(found, "key_kind", "left").select(
         F.concat(F.lit("inconsistent:"), "key_kind").alias("check"),
         F.lit(0).cast("bigint").alias("expected"), F.coalesce("n", F.lit(0)).cast("bigint").alias("actual"))
-    return ri.unionByName(rc).unionByName(kc).withColumn("passed", F.col("actual") == F.col("expected"))
+    found = fact.unionByName(kc)
+    if dimensions:
+        found = found.unionByName(rule_checks(star.tables(), dimensions).select(
+            F.concat_ws(":", "table_name", "rule").alias("check"), "expected", "actual"))
+    return found.withColumn("passed", F.col("actual") == F.col("expected"))
 
 
 def duplicate_line_report(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:

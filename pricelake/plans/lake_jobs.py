@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import conform, star
 from pricelake.operators.conform import survey_conform
 from pricelake.sources import lake, silver
-from pricelake.functions.stats import exact_mean
+from pricelake.functions.stats import cents_sum, mean_of
 from pricelake.sources.workspace import cut_lineage, remove_staged, stage_parquet
 
 log = logging.getLogger(__name__)
@@ -89,37 +89,50 @@ ROLLUP_LEVELS = [("all", []), ("year", ["year"]), ("month", ["year", "month"]),
 ROLLUP_SETS = [["product", "unit", *cols] for _, cols in ROLLUP_LEVELS]
 
 
-def gold_marts(view: DataFrame) -> dict[str, DataFrame]:
-    """fact_aggregated, price_cube and time_rollup from one scan of ``view``.
+def weekly_totals(view: DataFrame) -> DataFrame:
+    """fact_aggregated's rows with the sums from which all coarser marts follow.
 
-    The eleven distinct grouping sets of the three marts are aggregated together
-    (partial aggregation before one shuffle), checkpointed once, and split by
-    grouping id.  Each mart equals its operator
-    (``star.fact_aggregated``, ``analytics.price_cube``,
-    ``analytics.time_rollup``) but the input is read once instead of three
-    times.
+    Counts, exact decimal sums and sums of squares add up, so any later grouping
+    of these rows equals the same grouping of the survey's lines.
     """
-    price = F.col("price_avg").cast("double")
-    # The cube and the rollup share two sets; each set is aggregated once.
-    sets = list({frozenset(g): g for g in [FACT_SET, *CUBE_SETS, *ROLLUP_SETS]}.values())
-    agg = view.groupingSets(sets, *MART_COLUMNS).agg(
-        F.grouping_id().alias("gid"),
+    price = F.col("price_avg")
+    return view.groupBy(*MART_COLUMNS).agg(
         F.count(F.lit(1)).alias("records"),
-        exact_mean().alias("mean_price"),
-        F.avg(price).alias("avg_price"),
-        F.min("price_avg").alias("min_price"),
-        F.max("price_avg").alias("max_price"),
-        F.stddev_samp(price).alias("stddev_price"),
-        F.avg(F.col("price_stddev").cast("double")).alias("avg_stddev"),
-        F.avg(F.col("price_cv").cast("double")).alias("avg_cv"),
-        F.min("price_min").alias("low"),
-        F.max("price_max").alias("high"),
+        F.count(price).alias("priced"),
+        F.sum(price).alias("price_sum"),
+        F.sum(price * price).alias("square_sum"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+        *[F.avg(F.col(c).cast("double")).alias(c) for c in ("price_avg", "price_stddev", "price_cv")],
+        F.min("price_min").alias("price_min"),
+        F.max("price_max").alias("price_max"),
     )
-    both = cut_lineage(agg)
-    fact = both.where(F.col("gid") == _gid(FACT_SET)).select(
-        *FACT_SET, F.year("week_start").alias("year"), "records",
-        F.col("avg_price").alias("price_avg"), F.col("avg_stddev").alias("price_stddev"),
-        F.col("avg_cv").alias("price_cv"), F.col("low").alias("price_min"), F.col("high").alias("price_max"))
+
+
+def _sample_deviation(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation from exact decimal sums; NULL for fewer than two values."""
+    spread = (n.cast("decimal(20,0)") * squares - total * total).cast("double")
+    return F.when(n > 1, F.sqrt(spread / (n.cast("double") * (n - 1))))
+
+
+def marts_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """fact_aggregated, price_cube and time_rollup from rows of ``weekly_totals``.
+
+    The ten distinct grouping sets of the cube and the rollup are aggregated
+    together, checkpointed once, and split by grouping id.
+    """
+    fact = totals.select(*FACT_SET, "year", "records", "price_avg", "price_stddev", "price_cv", "price_min", "price_max")
+    # The cube and the rollup share two sets; each set is aggregated once.
+    sets = list({frozenset(g): g for g in [*CUBE_SETS, *ROLLUP_SETS]}.values())
+    n, total = F.sum("priced"), F.sum("price_sum")
+    both = cut_lineage(totals.groupingSets(sets, *MART_COLUMNS).agg(
+        F.grouping_id().alias("gid"),
+        F.sum("records").alias("records"),
+        mean_of(cents_sum("price_sum"), n).alias("mean_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        _sample_deviation(n, total, F.sum("square_sum")).alias("stddev_price"),
+    ))
     cube_gid = {_gid(cs): sum(1 << (2 - i) for i, d in enumerate(CUBE_DIMS) if d not in cs) for cs in CUBE_SETS}
     cube_grouping = F.lit(None).cast("int")
     for gid, bits in cube_gid.items():
@@ -135,17 +148,43 @@ def gold_marts(view: DataFrame) -> dict[str, DataFrame]:
     return {"fact_aggregated": fact, "price_cube": cube, "time_rollup": rollup}
 
 
+def gold_marts(view: DataFrame) -> dict[str, DataFrame]:
+    """fact_aggregated, price_cube and time_rollup from one scan of ``view``.
+
+    Each mart equals its operator (``star.fact_aggregated``,
+    ``analytics.price_cube``, ``analytics.time_rollup``), but the lines are
+    aggregated once, to weeks, and the coarser marts follow from those.
+    """
+    return marts_from_totals(cut_lineage(weekly_totals(view)))
+
+
+# Stored beside the marts: the weekly totals of every published year.
+TOTALS_TABLE = "weekly_totals"
+
+
 def gold_marts_publish(view: DataFrame, gold_root: str) -> DataFrame:
     """Publish the gold marts partitioned by year; only years in ``view`` are replaced.
 
-    The marts come from one aggregation (``gold_marts``), are written with
-    dynamic partition overwrite, and are counted per year from the
-    checkpointed aggregate.  Returns (mart, year, records) for every
+    The published years' weekly totals are stored first.  The rows without a
+    year (all-time totals) are then renewed from the totals of every stored
+    year, so publishing year by year, in any order or repeatedly, gives the
+    same marts as one publish of all lines.  A publish that stops halfway is
+    completed by repeating it.  Returns (mart, year, records) for every
     partition written.
     """
+    spark, root = view.sparkSession, gold_root.rstrip("/")
+    totals = cut_lineage(weekly_totals(view))
+    # One entry per year: small and bounded.
+    years = [r.year for r in totals.select("year").distinct().collect()]
+    if not years:
+        return spark.createDataFrame([], "mart string, year int, records bigint")
+    lake.gold_write(totals, f"{root}/{TOTALS_TABLE}")
+    stored = spark.read.schema(totals.schema).parquet(f"{root}/{TOTALS_TABLE}")
+    published = F.col("year").isin(years) | F.col("year").isNull()
     out = None
-    for name, mart in gold_marts(view).items():
-        lake.gold_write(mart, f"{gold_root.rstrip('/')}/{name}")
+    for name, mart in marts_from_totals(stored).items():
+        mart = mart.where(published)
+        lake.gold_write(mart, f"{root}/{name}")
         counts = mart.groupBy("year").agg(F.count(F.lit(1)).alias("records")).select(
             F.lit(name).alias("mart"), F.col("year").cast("int").alias("year"), "records")
         out = counts if out is None else out.unionByName(counts)

@@ -118,16 +118,16 @@ def stream_weekly_state_prices(spark: SparkSession, root: str, table_dir: str, c
 
     A stateful streaming aggregation keeps per-group sums in the checkpointed
     state store; each batch's updated groups replace their rows in the
-    year-partitioned table.  Nothing is dropped for lateness.
+    month-partitioned table.  Nothing is dropped for lateness.
     """
     view = star.analysis_rows(survey_conform(survey_stream(spark, root, files_per_trigger)))
-    sums = _weekly_sums(view, WEEKLY_KEY).withColumn("year", F.year("week_start"))
+    sums = _weekly_sums(view, WEEKLY_KEY).withColumn("month", F.trunc("week_start", "month"))
 
     def replace_groups(old: DataFrame, new: DataFrame) -> DataFrame:
         return old.join(new.select(*WEEKLY_KEY), WEEKLY_KEY, "left_anti").unionByName(new)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rewrite_partitions(table_dir, batch, replace_groups)
+        rewrite_partitions(table_dir, batch, replace_groups, "month")
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint_dir))

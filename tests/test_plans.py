@@ -69,14 +69,20 @@ def test_only_small_sides_get_the_broadcast_hint(spark):
 
 
 def test_gold_marts_and_dimensions_scan_the_survey_once(spark, tables):
-    from pyspark.sql import functions as F
-
     from pricelake.operators import star
     from pricelake.plans import lake_jobs
-    view = jobs.analysis_view(spark, tables)
-    marts = view.groupingSets([lake_jobs.FACT_SET, *lake_jobs.CUBE_SETS], *lake_jobs.MART_COLUMNS).agg(
-        F.count(F.lit(1)))
-    assert plan(marts).split("\n\n")[0].count("Scan parquet") == 1
+    totals = plan(lake_jobs.weekly_totals(jobs.analysis_view(spark, tables))).split("\n\n")[0]
+    assert totals.count("Scan parquet") == 1 and "Expand" not in totals
     members = star.dimension_members(jobs.conformed_survey(spark, tables))
     tree = plan(members).split("\n\n")[0]
     assert tree.count("Scan parquet") == 1 and "Expand" in tree
+
+
+def test_star_checks_scan_the_fact_once(spark, tables, tmp_path):
+    from pricelake.operators import quality
+    from pricelake.sources import silver
+    silver.star_write(jobs.in_memory_star(spark, tables), str(tmp_path))
+    stored = silver.star_load(spark, str(tmp_path))
+    for check in (quality.referential_integrity, quality.data_quality_suite):
+        scans = [part for part in plan(check(stored)).split("\n\n") if "Scan parquet" in part and "Location" in part]
+        assert sum("/fact_prices" in part for part in scans) == 1
