@@ -29,9 +29,9 @@ MAX_LABELLED = 10_000
 MAX_WORDS = 512
 # A word in five documents, all of a category that a seventh of them have, just passes.
 MIN_CHI_SQUARED = 30.0
-FOLDS = 4
+FOLDS = 5
 RIDGE = 3e-4
-STEPS = 250
+STEPS = 400
 FALSE_ALARMS = 0.005
 # Room above the last document let through, so that its equals stay below too.
 MARGIN = 0.005
