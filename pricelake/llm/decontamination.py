@@ -1,11 +1,15 @@
 """Finding benchmark items inside training documents.
 
-The items form a BM25 inverted index whose postings are cut into blocks, each
-with its largest impact.  Every passage of every document is a query: block-max
-WAND returns all items that reach their threshold and reads no postings of
-blocks whose bounds cannot.  An item counts as leaked when at least ``MIN_OVERLAP`` of the
-five-word shingles of its question, and of its answer, stand in the passage.
-A passage that passes this test lacks few of the item's words, so an item's
+The items' questions form a BM25 inverted index whose postings are cut into
+blocks, each with its largest impact.  Every passage of every document is a
+query: block-max WAND returns all items that reach their threshold.  It passes
+over blocks whose bounds cannot, and in the others moves from pivot to pivot,
+the first item that the lists up to it could bring to the threshold.
+
+An item counts as leaked when at least ``MIN_OVERLAP`` of the five-word
+shingles of its question stand in one passage, and as many of its answer's
+anywhere in the document: answer keys often stand apart from the questions.
+A passage that passes this test lacks few of the question's words, so an item's
 threshold is its score against itself less the largest impacts those words
 could have: no leak scores below it.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,14 +55,18 @@ def shingles(words: list[str], n: int = SHINGLE_WORDS) -> set[str]:
 
 
 class ItemIndex:
-    """Inverted index over items given as ``(item_id, question, answer)``."""
+    """Inverted index over items given as ``(item_id, question, answer)``.
+
+    An item without a question is searched by its answer.
+    """
 
     def __init__(self, items: list[tuple[int, str, str]]):
         texts = [(i, words_of(q), words_of(a)) for i, q, a in items]
-        texts = [(i, q, a) for i, q, a in texts if q or a]
+        texts = [(i, q or a, a if q else []) for i, q, a in texts if q or a]
         self.ids = [i for i, _, _ in texts]
-        self.parts = [[s for s in (shingles(q), shingles(a)) if s] for _, q, a in texts]
-        counts = [Counter(q + a) for _, q, a in texts]
+        self.questions = [shingles(q) for _, q, _ in texts]
+        self.answers = [shingles(a) for _, _, a in texts]
+        counts = [Counter(q) for _, q, _ in texts]
         lengths = [sum(c.values()) for c in counts]
         mean = sum(lengths) / max(1, len(lengths))
         holders = Counter(term for c in counts for term in c)
@@ -72,7 +81,7 @@ class ItemIndex:
                 for t, n in count.items()
             }
             # Each missing shingle leaves at most one more word uncovered.
-            missing = int(sum((1 - MIN_OVERLAP) * len(part) + 1e-9 for part in self.parts[item]))
+            missing = int((1 - MIN_OVERLAP) * len(self.questions[item]) + 1e-9)
             least = sum(sorted(impact.values())[: max(1, len(impact) - missing)])
             self.shares.append(least / sum(impact.values()))
             for t, x in impact.items():
@@ -90,18 +99,32 @@ class ItemIndex:
         self.passage = self.step + overlap
 
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
-        """All items that distinct ``terms`` bring to their threshold, with scores.
+        """All items that distinct ``terms`` bring to their threshold, with scores."""
+        reachable = np.flatnonzero(self.block_max[terms].sum(axis=0) >= REACHED)
+        return [hit for block in reachable for hit in self._search_block(terms, block)]
 
-        The bounds of all blocks are summed at once.  Only blocks that can
-        reach the threshold are pivots, whose postings are read and scored.
-        """
+    def _search_block(self, terms: np.ndarray, block: int) -> list[tuple[int, float]]:
+        """WAND over the postings of one block, each list bounded by its largest impact there."""
+        lists = [(float(self.block_max[t, block]), self.postings[t, block]) for t in terms if (t, block) in self.postings]
         found = []
-        for block in np.flatnonzero(self.block_max[terms].sum(axis=0) >= REACHED):
-            scores: dict[int, float] = defaultdict(float)
-            for t in terms:
-                for item, impact in self.postings.get((t, block), ()):
-                    scores[item] += impact
-            found += [(item, score) for item, score in scores.items() if score >= REACHED]
+        while lists:
+            lists.sort(key=lambda one: one[1][0][0])
+            bound, pivot = 0.0, None
+            for largest, held in lists:
+                bound += largest
+                if bound >= REACHED:
+                    pivot = held[0][0]
+                    break
+            if pivot is None:
+                break
+            if lists[0][1][0][0] == pivot:
+                score = sum(held[0][1] for _, held in lists if held[0][0] == pivot)
+                if score >= REACHED:
+                    found.append((pivot, score))
+                pivot += 1
+            # No item before the pivot can reach its threshold.
+            lists = [(largest, held[bisect_left(held, (pivot,)) :]) for largest, held in lists]
+            lists = [one for one in lists if one[1]]
         return found
 
     def leaks(self, text: str) -> list[dict]:
@@ -110,19 +133,35 @@ class ItemIndex:
         known = np.array([self.terms.get(w, 0) for w in words], dtype=np.int64)
         best: dict[int, tuple[float, float]] = {}
         for start in range(0, max(1, len(words) - self.passage + self.step), self.step):
-            terms = np.unique(known[start : start + self.passage])
-            candidates = self.search(terms)
+            candidates = self.search(np.unique(known[start : start + self.passage]))
             if candidates:
-                passage = words[start : start + self.passage]
-                held = {n: shingles(passage, n) for n in range(1, SHINGLE_WORDS + 1)}
+                held = _Shingles(words[start : start + self.passage])
                 for item, score in candidates:
-                    overlap = min(
-                        len(part & held[min(SHINGLE_WORDS, next(iter(part)).count(" ") + 1)]) / len(part)
-                        for part in self.parts[item]
-                    )
+                    overlap = held.share_of(self.questions[item])
                     if overlap >= MIN_OVERLAP:
                         best[item] = max(best.get(item, (0.0, 0.0)), (overlap, score * self.shares[item]))
-        return [{"item_id": self.ids[i], "score": s, "overlap": o} for i, (o, s) in sorted(best.items())]
+        whole = _Shingles(words)
+        found = []
+        for item, (overlap, score) in sorted(best.items()):
+            if self.answers[item]:
+                overlap = min(overlap, whole.share_of(self.answers[item]))
+            if overlap >= MIN_OVERLAP:
+                found.append({"item_id": self.ids[item], "score": score, "overlap": overlap})
+        return found
+
+
+class _Shingles:
+    """The shingles of some words, made once per length when first asked for."""
+
+    def __init__(self, words: list[str]):
+        self.words, self.sets = words, {}
+
+    def share_of(self, part: set[str]) -> float:
+        """Which share of an item's shingles, all of one length, is among these."""
+        n = next(iter(part)).count(" ") + 1
+        if n not in self.sets:
+            self.sets[n] = shingles(self.words, n)
+        return len(part & self.sets[n]) / len(part)
 
 
 def _search(index: Broadcast):
@@ -155,7 +194,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs ``doc_id, item_id`` of documents and the items they contain.
 
     ``score`` is the BM25 score as a share of the item's score against itself,
-    ``overlap`` the smaller share of question and answer shingles found.
+    ``overlap`` the smaller of the shares of question and answer shingles found.
     NULL and empty texts contain nothing; repeated rows give repeated pairs;
     an empty table or benchmark gives an empty result.
     """

@@ -35,8 +35,9 @@ def test_leaks_need_question_and_answer(spark):
     fox, metal, answer = ITEMS[0][1], ITEMS[1][1], ITEMS[1][2]
     docs = documents(spark, [
         (1, f"{PASSAGE} {fox.upper()}! {PASSAGE}"), (2, f"{metal}? {PASSAGE}"), (3, f"{metal}? {answer}."), (4, PASSAGE * 20), (5, None),
+        (6, f"{metal}? {PASSAGE * 20} Answers: {answer}."),
     ])
-    assert rows(decontamination.contaminated(docs, items), "doc_id", "item_id") == [(1, 1), (3, 2)]
+    assert rows(decontamination.contaminated(docs, items), "doc_id", "item_id") == [(1, 1), (3, 2), (6, 2)]
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
     assert decontamination.contaminated(odd_documents(spark), items).count() == 0
 
@@ -56,6 +57,35 @@ def test_block_bounds_lose_no_item():
         assert {i for i, _ in index.search(known)} == want
 
 
+def test_leaks_equal_a_search_without_index():
+    draw = np.random.default_rng(3)
+
+    def text(n):
+        return [f"w{x}" for x in draw.zipf(1.3, n) % 300]
+
+    items = [(i, text(draw.integers(1, 40)), text(draw.integers(0, 8))) for i in range(120)]
+    index = decontamination.ItemIndex([(i, " ".join(q), " ".join(a)) for i, q, a in items])
+
+    def share(part, words):
+        n = min(5, len(part))
+        runs = {tuple(part[i : i + n]) for i in range(len(part) - n + 1)}
+        return len(runs & {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}) / len(runs)
+
+    found = 0
+    for _ in range(60):
+        words = text(200)
+        for i in draw.integers(0, len(items), 3):
+            _, question, answer = items[i]
+            question = [w if draw.random() > 0.02 else "changed" for w in question]
+            at = draw.integers(0, len(words))
+            words = answer * int(draw.integers(0, 2)) + words[:at] + question + words[at:]
+        passages = [words[s : s + index.passage] for s in range(0, max(1, len(words) - index.passage + index.step), index.step)]
+        want = [i for i, q, a in items if max(share(q, p) for p in passages) >= 0.8 and (not a or share(a, words) >= 0.8)]
+        assert [leak["item_id"] for leak in index.leaks(" ".join(words))] == want
+        found += len(want)
+    assert found > 60
+
+
 def test_toxicity_on_held_out_documents(spark):
     draw = np.random.default_rng(7)
     plain = [f"plain{i}" for i in range(300)]
