@@ -133,7 +133,9 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> Dat
     held = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"), hashed.alias("h"))
     return held.join(cuts, F.col("row.source").eqNullSafe(F.col("cut_source"))).select(
         "row.*",
-        F.struct("size", "source_size", "target", F.when(F.col("source_size") > 0, times).otherwise(0).alias("times"))
+        # Documents without words take nothing from a source's budget; they too keep to the limit.
+        F.struct("size", "source_size", "target",
+                 F.when(F.col("source_size") > 0, F.least(times, F.lit(max_repeats))).otherwise(0).alias("times"))
         .alias("mix"),
     )
 

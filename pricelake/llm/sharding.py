@@ -23,8 +23,10 @@ Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
 SHARDS_PER_RACK = 4
 RACKS_PER_REGION = 2
 
-# Rows of one shard are numbered in this many independent groups.
+# Rows of one shard are numbered in at least this many independent groups, and
+# in one more for every so many rows, so that groups do not grow with the table.
 SLOT_GROUPS = 1024
+SLOT_ROWS = 1_000_000
 
 
 def even_tree(shards: int) -> dict[str, dict[str, dict[int, float]]]:
@@ -90,13 +92,14 @@ def shard_of(key: Column, tree: Tree) -> Column:
 def number_in_shard(rows: DataFrame, shard: str, order: list[str], slot: str = "slot") -> DataFrame:
     """Numbers the rows of every shard from 0 without gaps.
 
-    Each shard is cut into ``SLOT_GROUPS`` hash groups, which are numbered
+    Each shard is cut into hash groups, which are numbered
     side by side and then shifted by the count of the groups before them, so
     no shard is ever sorted in one task.  A column of ``rows`` with the name
     of ``slot`` is replaced.
     """
     rows = rows.drop(slot)
-    group = F.pmod(F.xxhash64(*order), F.lit(SLOT_GROUPS)).cast("int")
+    groups = max(SLOT_GROUPS, rows.count() // SLOT_ROWS)
+    group = F.pmod(F.xxhash64(*order), F.lit(groups)).cast("int")
     inner = rows.select(F.struct("*").alias("row"), F.col(shard).alias("s"), group.alias("g"))
     counts = inner.groupBy("s", "g").agg(F.count("*").alias("n"))
     before = counts.selectExpr(
@@ -104,7 +107,7 @@ def number_in_shard(rows: DataFrame, shard: str, order: list[str], slot: str = "
         "coalesce(sum(n) OVER (PARTITION BY s ORDER BY g ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start",
     )
     place = "row_number() OVER (PARTITION BY s, g ORDER BY " + ", ".join(f"row.`{c}`" for c in order) + ") - 1"
-    # At most SLOT_GROUPS rows for each shard of the tree.
+    # One row for each group of each shard: a millionth of the table's rows in each shard.
     return (
         inner.selectExpr("row", "s", "g", f"{place} AS i")
         .join(F.broadcast(before), ["s", "g"])

@@ -99,3 +99,18 @@ def test_merkle_fingerprint_depends_on_the_text_only(spark):
     made = odd_documents(spark).select(F.coalesce("text", F.lit("")).alias("t"), merkle.fingerprint(F.col("text")).alias("f"))
     assert made.distinct().count() == made.select("t").distinct().count() == made.select("f").distinct().count()
     assert PASSAGE
+
+
+def test_documents_without_words_keep_to_the_limit(spark):
+    docs = documents(spark, [(i, "", "a") for i in range(40)] + [(50, PASSAGE, "a"), (51, PASSAGE * 50, "b")])
+    times = {r.doc_id: r.mix.times for r in mixing.mix(docs).collect()}
+    assert times[50] == 3 and max(times.values()) == 3
+
+
+def test_slots_stay_gapless_when_groups_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SLOT_GROUPS", 1)
+    monkeypatch.setattr(sharding, "SLOT_ROWS", 20)
+    rows = spark.range(300).selectExpr("id", "id % 3 AS shard")
+    found = sharding.number_in_shard(rows, "shard", ["id"]).collect()
+    for shard in range(3):
+        assert sorted(r.slot for r in found if r.shard == shard) == list(range(100))
