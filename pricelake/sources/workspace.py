@@ -65,22 +65,25 @@ def remove_staged(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-# Largest row count of a side that may be broadcast to every executor.
+# Largest row count and size, as JSON text, of a side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 512 << 20
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Broadcast hint for ``df`` only when it is proven small.
 
     The side is kept (memory, spilling to disk) while at most
-    ``max_rows + 1`` of its rows are counted; it gets the hint when it holds
-    at most ``max_rows`` rows, and is then broadcast from the kept copy.  A
+    ``max_rows + 1`` of its rows are measured; it gets the hint when it holds
+    at most ``max_rows`` rows and ``max_bytes``, and is then broadcast from the kept copy.  A
     larger side is released and returned unhinted, leaving Spark to plan a
     shuffle join (with adaptive skew-join splitting) instead.  A lost
     executor's share of the kept side is recomputed from its lineage.
     """
     small = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.limit(max_rows + 1).count() <= max_rows:
+    width = F.octet_length(F.to_json(F.struct("*"))).cast("long").alias("width")
+    held = small.select(width).limit(max_rows + 1).agg(F.count("*").alias("rows"), F.sum("width").alias("bytes")).first()
+    if held["rows"] <= max_rows and (held["bytes"] or 0) <= max_bytes:
         return F.broadcast(small)
     small.unpersist()
     return df

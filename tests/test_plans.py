@@ -66,6 +66,9 @@ def test_only_small_sides_get_the_broadcast_hint(spark):
     from pricelake.sources.workspace import sized_broadcast
     assert _hinted(sized_broadcast(spark.range(7), max_rows=10))
     assert not _hinted(sized_broadcast(spark.range(50), max_rows=10))
+    wide = spark.range(5).selectExpr("id", "repeat('x', 1000) AS name")
+    assert _hinted(sized_broadcast(wide, max_bytes=10_000))
+    assert not _hinted(sized_broadcast(wide, max_bytes=4_000))
 
 
 def test_gold_marts_and_dimensions_scan_the_survey_once(spark, tables):
