@@ -191,3 +191,19 @@ def test_directory_in_both_forms(tmp_path, monkeypatch, limit):
         assert f.read(12) == b"third member"
         with pytest.raises(ValueError):
             archives.data_offset(f, members[1])
+
+
+def test_classes_follow_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "START_DOCUMENTS", 1)
+    texts = [(i, f"the cat sat on mat{i}" if i % 2 else f"el gato come pan{i}") for i in range(40)]
+    docs = documents(spark, [*texts, (40, "")])
+    assert {f"mat{i}".encode() for i in range(1, 40, 2)} | {b"gato", b"pan0"} <= set(language_model.fit_gate(docs).words)
+
+    words = language_model.common_words(docs.select("text"))
+    x = np.array([[text.split().count(w.decode()) for w in words] for _, text in [*texts, (40, "")]], dtype=float)
+    log_words, prior = language_model._log_shares(np.random.default_rng(1).random((language_model.CLASSES, len(words))), np.arange(language_model.CLASSES))
+    share, _ = language_model._shares(x @ log_words.T + prior)
+    numbered = language_model.number_words(docs.select("text").repartition(3), words)
+    found = language_model.refine_classes(numbered, log_words, prior)
+    for got, want in zip(found, language_model._log_shares(share.T @ x, share.sum(axis=0))):
+        np.testing.assert_allclose(got, want, rtol=1e-4)
