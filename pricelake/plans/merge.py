@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from pricelake.operators.snapshots import (
 )
 from pricelake.sources import lake, silver
 from pricelake.sources.silver import MERGE_LOG
-from pricelake.sources.workspace import cut_lineage, remove_staged, sized_broadcast
+from pricelake.sources.workspace import cut_lineage, remove_staged, sized_broadcast, stage_parquet
 
 FACT_TABLE = "fact_prices"
 BACKFILL_LOG = "backfill_progress"
@@ -61,12 +62,17 @@ def _null_safe_in(col: str, values: list) -> F.Column:
     return cond
 
 
-def _swap(spark: SparkSession, table: str, swap: str, partition_by: str) -> None:
-    """Put staged rows in place of the partitions they belong to."""
-    (spark.read.parquet(f"{swap}/rows").hint("rebalance", partition_by).write.mode("overwrite")
+def _put(rows: DataFrame, table: str, partition_by: str) -> None:
+    """Write ``rows`` in place of the partitions they belong to."""
+    (rows.hint("rebalance", partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table))
     # Overwriting single partitions leaves no marker of its own.
-    lake.touch(spark, f"{table}/{lake.SUCCESS_MARKER}")
+    lake.touch(rows.sparkSession, f"{table}/{lake.SUCCESS_MARKER}")
+
+
+def _swap(spark: SparkSession, table: str, swap: str, partition_by: str) -> None:
+    """Put staged rows in place of the partitions they belong to."""
+    _put(spark.read.parquet(f"{swap}/rows"), table, partition_by)
     lake.touch(spark, f"{table}{SWAPS}/{swap.rsplit('/', 1)[1]}.done")
 
 
@@ -84,27 +90,31 @@ def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFr
     """Replace the partitions of ``table`` that ``updates`` touches with
     ``combine(old rows of those partitions, updates)``.
 
-    The touched partition values are few (years or months), so they are collected.
-    The combined rows are staged next to the table first, because a table
+    ``updates`` hold one row per key, so partitions that the table does not have
+    yet are written as they are.  The touched partition values are few (years or
+    months), so they are collected.  Combined rows are staged next to the table first, because a table
     cannot be overwritten while it is being read.  The staged copy is removed
     only after the swap: should a swap stop halfway, the next call repeats it
     from that copy, so no row is lost.
     """
     spark = updates.sparkSession
     _finish_swaps(spark, table, partition_by)
-    updates = cut_lineage(updates)
+    updates, staged = stage_parquet(updates, "updates")
     parts = [r[0] for r in updates.select(partition_by).distinct().collect()]
-    if not parts:
-        return
-    if _exists(spark, table):
+    known = []
+    if parts and _exists(spark, table):
         old = spark.read.schema(updates.schema).parquet(table).where(_null_safe_in(partition_by, parts))
-    else:
-        old = spark.createDataFrame([], updates.schema)
-    combined = combine(old.select(*updates.columns), updates)
-    swap = f"{table}{SWAPS}/{time.time_ns():020d}"
-    combined.write.parquet(f"{swap}/rows")
-    _swap(spark, table, swap, partition_by)
-    remove_staged(spark, f"{swap}/rows")
+        known = [r[0] for r in old.select(partition_by).distinct().collect()]
+    if known:
+        combined = combine(old.select(*updates.columns), updates.where(_null_safe_in(partition_by, known)))
+        swap = f"{table}{SWAPS}/{time.time_ns():020d}"
+        combined.write.parquet(f"{swap}/rows")
+        _swap(spark, table, swap, partition_by)
+        remove_staged(spark, f"{swap}/rows")
+    added = [p for p in parts if p not in known]
+    if added:
+        _put(updates.where(_null_safe_in(partition_by, added)), table, partition_by)
+    remove_staged(spark, staged)
 
 
 def state_rows(survey: DataFrame) -> DataFrame:
@@ -167,11 +177,13 @@ def incremental_star_merge(spark: SparkSession, lines: DataFrame, deliveries: Da
         raise ValueError(f"{silver_dir} holds a star built as a whole; merge into a folder of its own")
     done = sized_broadcast(merged_deliveries(spark, silver_dir))
     pending = lines.join(done, lines["delivery_id"].cast("bigint") == done["delivery_id"], "left_anti")
-    survey = survey_conform(pending)
+    # The lines are parsed once, whatever they come from.
+    survey, staged = stage_parquet(survey_conform(pending), "pending")
     append_new_members(spark, silver_dir, survey)
     rows = survey.where(star.usable(survey)).join(delivery_times(deliveries), "delivery_id", "left")
     rewrite_partitions(fact, newest_rows(state_rows(rows)), keep_newest, "month")
     survey.select("delivery_id").distinct().write.mode("append").parquet(f"{silver_dir}/{MERGE_LOG}")
+    remove_staged(spark, staged)
     return current_state(spark, silver_dir)
 
 
@@ -196,7 +208,7 @@ def snapshot_backfill(spark: SparkSession, landing: str, lake_root: str, deliver
                       source: str, dataset: str, merge_every: int = 1) -> DataFrame:
     """Land and merge every pending delivery, oldest first, resumable.
 
-    Each valid delivery's date is landed as a bronze snapshot (one job; the
+    Each valid delivery's date is landed as a bronze snapshot (one job each; the
     lines per delivery are counted during the write) and its lines are
     merged into the silver star.  A further file for a date that has already
     landed is added to that date's snapshot.  Progress is kept as one marker file per
@@ -204,7 +216,7 @@ def snapshot_backfill(spark: SparkSession, landing: str, lake_root: str, deliver
     ``<id>.ignored.0``), written right after the step, so a rerun after a stop
     resumes at the first unfinished delivery and never merges one twice.
     A valid delivery without lines is reported as ignored but stays pending.
-    ``merge_every`` merges that many landed deliveries at once; the result
+    ``merge_every`` lands and merges that many deliveries at once; the result
     does not depend on it.  Returns (delivery_id, snapshot, status, lines)
     for every delivery.
     """
@@ -246,32 +258,37 @@ def snapshot_backfill(spark: SparkSession, landing: str, lake_root: str, deliver
             record(d, "merged", n)
         pending.clear()
 
-    counted: dict[int, int] = {}
-    for r in ordered:
-        status, known = done.get(r.delivery_id, (None, 0))
-        if status in ("merged", "ignored"):
-            continue
-        if r.delivery_id not in valid:
-            record(r.delivery_id, "ignored", 0)
-            continue
-        if status == "landed":
-            n = known
-        else:
-            if r.delivery_id not in counted:
-                target = lake.bronze_path(lake_root, source, dataset, r.snapshot)
-                got = lake.land_date(spark, landing, target, r.snapshot, count_ids=by_date[r.snapshot])
-                if got is None:
-                    got = {d: lake.land_delivery(spark, landing, target, r.snapshot, d) for d in by_date[r.snapshot]}
-                counted.update(got)
-            n = counted[r.delivery_id]
-            if n == 0:
-                # Its file may still arrive, so the next run looks again.
+    def land(date: str) -> dict[int, int]:
+        target = lake.bronze_path(lake_root, source, dataset, date)
+        got = lake.land_date(spark, landing, target, date, count_ids=by_date[date])
+        if got is None:
+            got = {d: lake.land_delivery(spark, landing, target, date, d) for d in by_date[date]}
+        return got
+
+    # A date has few files, so its job leaves most of a cluster idle: dates merged together also land together.
+    waiting = list(dict.fromkeys(r.snapshot for r in ordered if r.delivery_id in valid and r.delivery_id not in done))
+    landings: dict[str, Future[dict[int, int]]] = {}
+    with ThreadPoolExecutor(max(1, min(merge_every, spark.sparkContext.defaultParallelism))) as pool:
+        for r in ordered:
+            status, n = done.get(r.delivery_id, (None, 0))
+            if status in ("merged", "ignored"):
+                continue
+            if r.delivery_id not in valid:
+                record(r.delivery_id, "ignored", 0)
                 continue
-            record(r.delivery_id, "landed", n)
-        pending.append((r.delivery_id, r.snapshot, n))
-        if len(pending) >= merge_every:
-            flush()
-    flush()
+            if status != "landed":
+                if r.snapshot not in landings:
+                    at = waiting.index(r.snapshot)
+                    landings |= {d: pool.submit(land, d) for d in waiting[at : at + merge_every] if d not in landings}
+                n = landings[r.snapshot].result()[r.delivery_id]
+                if n == 0:
+                    # Its file may still arrive, so the next run looks again.
+                    continue
+                record(r.delivery_id, "landed", n)
+            pending.append((r.delivery_id, r.snapshot, n))
+            if len(pending) >= merge_every:
+                flush()
+        flush()
 
     final = progress()
     rows = [(r.delivery_id, r.snapshot, *final.get(r.delivery_id, ("ignored", 0))) for r in ordered]
