@@ -1,9 +1,11 @@
 import math
 import os
+import sys
 import zipfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +209,35 @@ def test_classes_follow_all_texts(spark, monkeypatch):
     found = language_model.refine_classes(numbered, log_words, prior)
     for got, want in zip(found, language_model._log_shares(share.T @ x, share.sum(axis=0))):
         np.testing.assert_allclose(got, want, rtol=1e-4)
+
+
+def test_words_split_like_bytes_in_bounded_bundles(monkeypatch):
+    # Made-up texts with every kind of white space, capitals beyond ASCII and a text above the bound.
+    texts = ["", " \t", "One\x0btwo\r\n", "\x1cA B ÉtÉ", "x " * 40, "tail\x0c"] * 5
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 350)
+    batches = [pa.RecordBatch.from_pydict({"text": texts[at : at + 7]}) for at in range(0, 30, 7)]
+    bundles = list(language_model._bundles(iter(batches)))
+    assert [t for b in bundles for t in b["text"].to_pylist()] == texts and max(map(len, bundles)) <= 4
+    for bundle in bundles:
+        words, sizes = language_model.split_words(bundle["text"])
+        expected = [t.encode().lower().split() for t in bundle["text"].to_pylist()]
+        assert sizes.tolist() == list(map(len, expected)) and words.to_pylist() == [w for own in expected for w in own]
+
+
+def test_packing_a_chunk_makes_no_object_per_word():
+    texts = pa.array(["one two three four " * 5_000] * 20)
+    rows = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array([False] * 20), texts], names=["doc_id", "held_out", "text"])
+    gate = language_model.Gate({b"one": 1}, np.zeros((2, language_model.CLASSES)), np.zeros(language_model.CLASSES))
+    objects = sys.getallocatedblocks()
+    most = 0
+
+    def watch(*_):
+        nonlocal most
+        most = max(most, sys.getallocatedblocks() - objects)
+
+    sys.setprofile(watch)
+    try:
+        chunk = language_model._pack(rows, gate)
+    finally:
+        sys.setprofile(None)
+    assert chunk["n_tokens"].to_pylist() == [[20_001] * 20] and most < 50_000
