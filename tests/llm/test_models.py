@@ -1,6 +1,7 @@
 import math
 import os
 import sys
+import time
 import zipfile
 from collections import Counter
 
@@ -140,6 +141,22 @@ def test_language_model_counts_and_prefers_its_own_words(spark):
     assert found[5]["bits_per_byte"] < 0.5 * found[300]["bits_per_byte"] and found[301]["bits_per_byte"] is None
 
 
+def test_finished_steps_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = blocks.getAllFiles()
+        names = {files.apply(i).getName() for i in range(files.size())}
+        return {n for n in names if n.startswith("shuffle_")}
+
+    before = shuffled()
+    language_model.score_texts(documents(spark, [(i, f"some words {i}") for i in range(40)]), F.col("doc_id") < 5)
+    until = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_long_words_keep_their_own_probability(spark):
     texts = [(i, "some words to learn from") for i in range(6)] + [(10, "q7" * 300), (11, "q7" * 3000)]
     scores = {r.doc_id: r.score for r in language_model.score_texts(documents(spark, texts), F.col("doc_id") >= 10).collect()}
