@@ -52,12 +52,18 @@ def _plain_letters() -> tuple[str, str]:
     return "".join([*plain, *marks]), "".join(plain.values())
 
 
+# Anything but ASCII capitals, digits, signs and inner spaces.
+UNFOLDED = r"[^ -`{-~]|^ | $"
+
+
 def folded(name: Column) -> Column:
     """A name in capitals without accents and outer white space.
 
-    Ligatures, which stand for several letters, stay as they are.
+    Ligatures, which stand for several letters, stay as they are.  Most names
+    are folded already and only looked at.
     """
-    return F.upper(F.regexp_replace(F.translate(name, *_plain_letters()), r"^\s+|\s+$", ""))
+    plain = F.upper(F.regexp_replace(F.translate(name, *_plain_letters()), r"^\s+|\s+$", ""))
+    return F.when(name.rlike(UNFOLDED), plain).otherwise(name)
 
 
 def read_week(text: Column) -> Column:
@@ -71,15 +77,18 @@ def with_repairs(raw: DataFrame, state_codes: DataFrame) -> DataFrame:
     codes = state_codes.select(folded(F.col("state")).alias("name"), F.struct("state", "region").alias("place"))
     codes = codes.where("name IS NOT NULL").groupBy("name").agg(F.min("place").alias("place"))
     line = {c: F.col(f"line.{c}") for c in SURVEY_COLUMNS}
-    lines = raw.select(F.struct(*SURVEY_COLUMNS).alias("line"))
-    placed = lines.join(sized_broadcast(codes), folded(line["state"]) == F.col("name"), "left")
+    # Used several times below, so computed once per line.
+    lines = raw.select(
+        F.struct(*SURVEY_COLUMNS).alias("line"), read_week(F.col("week_start")).alias("week"),
+        *[folded(F.col(c)).alias(f"folded_{c}") for c in ("state", "product", "unit")],
+    )
+    placed = lines.join(sized_broadcast(codes), F.col("folded_state") == F.col("name"), "left")
 
-    product = folded(line["product"])
+    product, week = F.col("folded_product"), F.col("week")
     unit = F.lit(None).cast("string")
     for name, sold_in in PRODUCT_UNITS.items():
-        unit = F.when((product == name) & (folded(line["unit"]) == sold_in.upper()), sold_in).otherwise(unit)
+        unit = F.when((product == name) & (F.col("folded_unit") == sold_in.upper()), sold_in).otherwise(unit)
     pointed = {m: F.replace(line[m], F.lit(","), F.lit(".")) for m in ["stations", *PRICE_MEASURES]}
-    week = read_week(line["week_start"])
     repaired = placed.select(
         "line", week.alias("week_start"), F.date_add(week, 6).alias("week_end"),
         F.col("place.region").alias("region"), F.col("place.state").alias("state"),

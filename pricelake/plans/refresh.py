@@ -117,7 +117,9 @@ def land(spark: SparkSession, tables: Lake, files: dict[int, str], deliveries: D
     dates = sized_broadcast(deliveries.select(F.col("delivery_id").alias("id"), "snapshot"))
     lines = lake.read_landed(spark, list(files.values())).select(*SURVEY_COLUMNS)
     own = lines.where(F.col("delivery_id").isin(list(files))).join(dates, F.col("delivery_id") == F.col("id")).drop("id")
-    _replace(own, tables.bronze, "snapshot", "delivery_id")
+    # A task reads few files, and so writes few partitions: nothing needs to be shuffled.
+    (own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot", "delivery_id").parquet(tables.bronze))
     return landed(spark, tables).where(F.col("delivery_id").isin(list(files)))
 
 
@@ -137,11 +139,13 @@ def lake_refresh(spark: SparkSession, tables: Lake, landing: str, deliveries: Da
     files = pending_deliveries(spark, tables, landing, deliveries)
     if files:
         raw = land(spark, tables, files, deliveries)
-        marked, staged = stage_parquet(with_repairs(raw, state_codes), "repaired")
+        aside = F.when(~F.col("repairable"), F.col("line")).alias("line")
+        marked, staged = stage_parquet(
+            with_repairs(raw, state_codes).select(aside, *REPAIRED_COLUMNS, "repairable"), "repaired")
         _replace(marked.where("NOT repairable").select("line.*"), tables.quarantine, "delivery_id")
         rows = marked.where("repairable").select(*REPAIRED_COLUMNS).join(delivery_times(deliveries), "delivery_id")
         merge_rows(tables, rows.withColumn("month", month_key("week_start")))
-        for (done,) in marked.select("line.delivery_id").distinct().collect():
+        for (done,) in marked.select("delivery_id").distinct().collect():
             lake.touch(spark, f"{tables.processed}/{done}")
         remove_staged(spark, staged)
     return read_monthly(spark, tables)

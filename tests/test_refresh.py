@@ -106,6 +106,20 @@ def test_names_dates_and_numbers_are_repaired(spark):
     assert sorted(map(str, (tuple(r)[:13] for r in aside.collect()))) == sorted(str(x[:13]) for x in lines[6:])
 
 
+def test_names_are_folded_once_per_line(spark):
+    codes = spark.createDataFrame(CODES, "state string, region string")
+    marked = repair.with_repairs(raw_frame(spark, complete(MINI)), codes)
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    # State, product and unit; the stored lookup of states comes after the lines.
+    assert plan.split("InMemoryRelation")[0].count("translate(") == 3
+
+
+def test_folding_keeps_plain_names_and_changes_others(spark):
+    names = ["SAO PAULO", "São Paulo", " ACRE", "ACRE ", "ACRE\n", "R$/m³", "glp", "", " ", "A\tB", None]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select(repair.folded(F.col("name"))).collect()
+    assert [r[0] for r in rows] == ["SAO PAULO", "SAO PAULO", "ACRE", "ACRE", "ACRE", "R$/M3", "GLP", "", "", "A\tB", None]
+
+
 def test_failed_builds_are_logged_and_raise(spark, area):
     root, work = area[0], tempfile.mkdtemp(prefix="builds-")
     run_log.logged_star_build(spark, work, f"{work}/log", inputs=[f"{root}/20190301"])
