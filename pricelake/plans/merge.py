@@ -90,16 +90,16 @@ def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFr
     """Replace the partitions of ``table`` that ``updates`` touches with
     ``combine(old rows of those partitions, updates)``.
 
-    ``updates`` hold one row per key, so partitions that the table does not have
-    yet are written as they are.  The touched partition values are few (years or
-    months), so they are collected.  Combined rows are staged next to the table first, because a table
+    ``updates`` are read more than once, so they should come from stored rows.
+    The touched partition values are few (years or months), so they are
+    collected.  Partitions that the table does not have yet have no old rows and
+    are written directly.  Other combined rows are staged next to the table first, because a table
     cannot be overwritten while it is being read.  The staged copy is removed
     only after the swap: should a swap stop halfway, the next call repeats it
     from that copy, so no row is lost.
     """
     spark = updates.sparkSession
     _finish_swaps(spark, table, partition_by)
-    updates, staged = stage_parquet(updates, "updates")
     parts = [r[0] for r in updates.select(partition_by).distinct().collect()]
     known = []
     if parts and _exists(spark, table):
@@ -113,8 +113,7 @@ def rewrite_partitions(table: str, updates: DataFrame, combine: Callable[[DataFr
         remove_staged(spark, f"{swap}/rows")
     added = [p for p in parts if p not in known]
     if added:
-        _put(updates.where(_null_safe_in(partition_by, added)), table, partition_by)
-    remove_staged(spark, staged)
+        _put(combine(updates.limit(0), updates.where(_null_safe_in(partition_by, added))), table, partition_by)
 
 
 def state_rows(survey: DataFrame) -> DataFrame:
@@ -181,7 +180,7 @@ def incremental_star_merge(spark: SparkSession, lines: DataFrame, deliveries: Da
     survey, staged = stage_parquet(survey_conform(pending), "pending")
     append_new_members(spark, silver_dir, survey)
     rows = survey.where(star.usable(survey)).join(delivery_times(deliveries), "delivery_id", "left")
-    rewrite_partitions(fact, newest_rows(state_rows(rows)), keep_newest, "month")
+    rewrite_partitions(fact, state_rows(rows), keep_newest, "month")
     survey.select("delivery_id").distinct().write.mode("append").parquet(f"{silver_dir}/{MERGE_LOG}")
     remove_staged(spark, staged)
     return current_state(spark, silver_dir)

@@ -155,9 +155,8 @@ def merge_rows(tables: Lake, rows: DataFrame) -> None:
     """Merge repaired rows into the current lines and the history, then renew their months' mart."""
     spark = rows.sparkSession
     columns = [*REPAIRED_COLUMNS, "delivered_at", "month"]
-    reports = rows.groupBy(*LINE_KEY, "delivered_at", "month").agg(F.max("price_avg").alias("price_avg"))
-    rewrite_partitions(tables.history, reports.select(*REPORT_COLUMNS), _merge_reports, "month")
-    rewrite_partitions(tables.current, current_lines(rows.select(*columns)), _merge_current, "month")
+    rewrite_partitions(tables.history, rows.select(*REPORT_COLUMNS), _merge_reports, "month")
+    rewrite_partitions(tables.current, rows.select(*columns), _merge_current, "month")
     # At most one value per month of the survey.
     months = [m for (m,) in rows.select("month").distinct().collect()]
     touched = spark.read.parquet(tables.current).where(F.col("month").cast("string").isin(months))

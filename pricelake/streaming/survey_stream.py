@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pricelake.operators import star
 from pricelake.operators.conform import CONFORMED_COLUMNS, mark_bad_rows, quarantined_rows, survey_conform
 from pricelake.operators.snapshots import NATURAL_KEY, delivery_times
-from pricelake.plans.merge import keep_newest, newest_rows, rewrite_partitions, state_rows
+from pricelake.plans.merge import keep_newest, rewrite_partitions, state_rows
 from pricelake.sources.tables import SURVEY_COLUMNS
 from pricelake.sources.tsv import TSV_OPTIONS
+from pricelake.sources.workspace import remove_staged, stage_parquet
 
 # Delivered data files: tab-separated exports and Spark-style CSV parts.
 DATA_FILE_GLOB = "{*.tsv,part-*.csv}"
@@ -77,8 +78,8 @@ def stream_latest_prices(spark: SparkSession, root: str, deliveries: DataFrame,
                          checkpoint_dir: str, files_per_trigger: int = 50) -> DataFrame:
     """Upsert the current state per natural key as deliveries arrive.
 
-    Each micro-batch is reduced to its newest line per key and merged into
-    the month-partitioned keyed table by ``keep_newest``; a replayed batch
+    Each micro-batch is merged into the month-partitioned keyed table by
+    ``keep_newest``, the newest line per key; a replayed batch
     or an older delivery arriving late never overwrites a newer line.
     """
     times = delivery_times(deliveries)
@@ -88,7 +89,9 @@ def stream_latest_prices(spark: SparkSession, root: str, deliveries: DataFrame,
     ).join(times, "delivery_id", "left")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rewrite_partitions(table_dir, newest_rows(batch), keep_newest, "month")
+        rows, staged = stage_parquet(batch, "arrived")
+        rewrite_partitions(table_dir, rows, keep_newest, "month")
+        remove_staged(spark, staged)
 
     _run(state_rows(keyed).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
     return spark.read.parquet(table_dir).select(
@@ -127,7 +130,9 @@ def stream_weekly_state_prices(spark: SparkSession, root: str, table_dir: str, c
         return old.join(new.select(*WEEKLY_KEY), WEEKLY_KEY, "left_anti").unionByName(new)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rewrite_partitions(table_dir, batch, replace_groups, "month")
+        groups, staged = stage_parquet(batch, "groups")
+        rewrite_partitions(table_dir, groups, replace_groups, "month")
+        remove_staged(spark, staged)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint_dir))

@@ -253,3 +253,10 @@ def test_a_swap_that_fails_halfway_is_finished_by_the_next_call(spark, monkeypat
     rewrite((6, 2019))
     assert {tuple(r) for r in spark.read.parquet(table).select("k", "year").collect()} == {
         (1, 2019), (2, 2020), (3, 2019), (4, 2020), (5, 2021), (6, 2019)}
+
+
+def test_new_partitions_are_combined_too(spark):
+    table = f"{tempfile.mkdtemp(prefix='new-')}/t"
+    for rows in ([(1, 2019), (1, 2019)], [(1, 2019), (2, 2019), (3, 2020), (3, 2020)]):
+        merge.rewrite_partitions(table, spark.createDataFrame(rows, "k int, year int"), lambda old, new: old.union(new).distinct())
+    assert sorted(map(tuple, spark.read.parquet(table).select("k", "year").collect())) == [(1, 2019), (2, 2019), (3, 2020)]
